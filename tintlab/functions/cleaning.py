@@ -37,9 +37,15 @@ READER_NULL_TOKENS = [
 # Texts that still mean "missing" once a cell has been trimmed.
 TRIMMED_NULL_TOKENS = ["", "nan", "None"]
 
-# Leading or trailing white space in the Unicode sense, plus the four
-# information separators U+001C..U+001F that Python's str.strip also removes.
-EDGE_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Characters trimmed from both ends of a cell: Unicode white space plus the
+# information separators U+001C..U+001F (the set Python's str.strip removes).
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+_WHITESPACE_LIST = list(WHITESPACE_CHARS)
 
 # A plain decimal number: optional sign, digits with an optional point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -59,14 +65,26 @@ def reader_nulls(c: Column | str) -> Column:
 
 
 def trim_unicode(c: Column | str) -> Column:
-    """Strip leading and trailing Unicode white space (Spark's ``trim`` only strips U+0020)."""
-    return F.regexp_replace(_col(c), EDGE_WHITESPACE, "")
+    """Strip leading and trailing Unicode white space (Spark's one-argument ``trim`` only strips U+0020).
+
+    ``btrim`` with an explicit character set does the trimming; it runs only for
+    cells whose first or last character is white space, which most cells are not,
+    so the common case costs two one-character lookups.
+    """
+    c = _col(c)
+    edge = F.substring(c, 1, 1).isin(_WHITESPACE_LIST) | F.substring(c, -1, 1).isin(_WHITESPACE_LIST)
+    return F.when(edge, F.btrim(c, F.lit(WHITESPACE_CHARS))).otherwise(c)
+
+
+def null_if_missing(trimmed: Column | str) -> Column:
+    """NULL for the trimmed texts that mean "missing", else the text."""
+    t = _col(trimmed)
+    return F.when(~t.isin(TRIMMED_NULL_TOKENS), t)
 
 
 def clean_text(c: Column | str) -> Column:
     """Trim, then map the texts that mean "missing" to NULL. Idempotent."""
-    t = trim_unicode(c)
-    return F.when(~t.isin(TRIMMED_NULL_TOKENS), t)
+    return null_if_missing(trim_unicode(c))
 
 
 def form_cell(c: Column | str) -> Column:

@@ -9,21 +9,20 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tintlab.functions.cleaning import (
-    form_cell,
     key_part,
+    null_if_missing,
     parse_date,
     parse_double,
     parse_integral,
     pass_fail,
     reader_nulls,
     record_key,
+    trim_unicode,
 )
 from tintlab.schemas import (
     D_COLUMNS,
@@ -84,7 +83,7 @@ def apply_reader_nulls(raw: DataFrame) -> DataFrame:
 
 def drop_empty_rows(df: DataFrame) -> DataFrame:
     """Drop rows whose every column, mapped or not, is NULL."""
-    return df.na.drop(how="all")
+    return df.filter(F.coalesce(*[_q(c) for c in df.columns]).isNotNull())
 
 
 def _load_time(load_time: dt.datetime | Column | None) -> Column:
@@ -105,9 +104,12 @@ def _clean_cells(raw: DataFrame, layout: FormLayout) -> tuple[DataFrame, dict[st
     """
     present = set(raw.columns)
     # Null tokens are applied to the raw cell, so a row of tokens only is empty.
-    non_empty = raw.filter(~reduce(and_, [reader_nulls(_q(c)).isNull() for c in raw.columns]))
+    non_empty = raw.filter(F.coalesce(*[reader_nulls(_q(c)) for c in raw.columns]).isNotNull())
     mapped = [(hdr, col) for hdr, col in layout.columns if hdr in present]
-    cleaned = non_empty.select([form_cell(_q(hdr)).alias(f"_c_{col}") for hdr, col in mapped])
+    # Two projections: the trimmed text is computed once per cell and then only
+    # referenced (Catalyst does not merge projections that would repeat it).
+    trimmed = non_empty.select([trim_unicode(reader_nulls(_q(hdr))).alias(f"_t_{col}") for hdr, col in mapped])
+    cleaned = trimmed.select([null_if_missing(F.col(f"_t_{col}")).alias(f"_c_{col}") for _, col in mapped])
     return cleaned, {col: F.col(f"_c_{col}") for _, col in mapped}
 
 

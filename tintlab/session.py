@@ -20,6 +20,9 @@ SESSION_DEFAULTS = {
     # adaptive execution converts a join once a shuffle side is known to be small.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    # Wide projections (dozens of text columns) otherwise compile into methods too
+    # large for the JIT and run interpreted; past this size Spark splits them up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 
