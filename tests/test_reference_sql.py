@@ -18,6 +18,8 @@ TIMED = {"qc_normalize", "qa_normalize", "ref_normalize", "qc_enrich", "qa_enric
 
 
 def _timed_frame(spark, d, name):
+    from tintlab.ingest import stage
+
     if name == "qc_normalize":
         return forms.normalize_qc(read_form_table(spark, d, "qc_form_batch"), LOAD_TIME)
     if name == "qa_normalize":
@@ -26,8 +28,8 @@ def _timed_frame(spark, d, name):
         return forms.normalize_ref(read_form_table(spark, d, "ref_form_batch"), LOAD_TIME)
     lookup = enrich.ref_lookup(read_table(spark, d, "product_ref"))
     if name == "qc_enrich":
-        return enrich.enrich_qc(forms.normalize_qc(read_form_table(spark, d, "qc_form_batch"), LOAD_TIME), lookup)
-    return enrich.enrich_qa(forms.normalize_qa(read_form_table(spark, d, "qa_form_batch"), LOAD_TIME), lookup)
+        return enrich.enrich_qc(stage(forms.normalize_qc(read_form_table(spark, d, "qc_form_batch"), LOAD_TIME)), lookup)
+    return enrich.enrich_qa(stage(forms.normalize_qa(read_form_table(spark, d, "qa_form_batch"), LOAD_TIME)), lookup)
 
 
 # Jobs that keep "any one" of rows tied at a lot's top round; the odd tables hold such

@@ -6,6 +6,8 @@ codegen on the executors; no Python runs per row.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,8 +47,6 @@ WHITESPACE_CHARS = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_WHITESPACE_LIST = list(WHITESPACE_CHARS)
-
 # A plain decimal number: optional sign, digits with an optional point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -58,10 +58,59 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Literal sets are built once and shared by every expression that tests against
+# them: a form has dozens of columns, and a literal per list item per column
+# would make building the plan itself slow.
+@lru_cache(maxsize=None)
+def _text_array(values: tuple[str, ...]) -> Column:
+    return F.array(*[F.lit(v) for v in values])
+
+
+@lru_cache(maxsize=None)
+def _text_literal(value: str) -> Column:
+    return F.lit(value)
+
+
+def _sql_text(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly (every character \\u-escaped)."""
+    return "'" + "".join(f"\\u{ord(ch):04x}" for ch in value) + "'"
+
+
+def sql_ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def reader_nulls_sql(x: str) -> str:
+    """SQL text of :func:`reader_nulls` applied to the SQL expression ``x``."""
+    tokens = ", ".join(_sql_text(t) for t in READER_NULL_TOKENS)
+    return f"CASE WHEN {x} IN ({tokens}) THEN NULL ELSE {x} END"
+
+
+def has_value_sql(x: str) -> str:
+    """SQL text: the raw cell ``x`` is present and not a reader null token."""
+    tokens = ", ".join(_sql_text(t) for t in READER_NULL_TOKENS)
+    return f"({x} IS NOT NULL AND NOT {x} IN ({tokens}))"
+
+
+def trim_unicode_sql(x: str) -> str:
+    """SQL text of :func:`trim_unicode` applied to the SQL expression ``x``."""
+    ws = _sql_text(WHITESPACE_CHARS)
+    return (
+        f"CASE WHEN instr({ws}, substring({x}, 1, 1)) > 0 OR instr({ws}, substring({x}, -1, 1)) > 0 "
+        f"THEN btrim({x}, {ws}) ELSE {x} END"
+    )
+
+
+def null_if_missing_sql(x: str) -> str:
+    """SQL text of :func:`null_if_missing` applied to the SQL expression ``x``."""
+    tokens = ", ".join(_sql_text(t) for t in TRIMMED_NULL_TOKENS)
+    return f"CASE WHEN {x} IN ({tokens}) THEN NULL ELSE {x} END"
+
+
 def reader_nulls(c: Column | str) -> Column:
     """NULL when the whole raw cell is one of the reader's null tokens, else the cell unchanged."""
     c = _col(c)
-    return F.when(~c.isin(READER_NULL_TOKENS), c)
+    return F.when(~F.array_contains(_text_array(tuple(READER_NULL_TOKENS)), c), c)
 
 
 def trim_unicode(c: Column | str) -> Column:
@@ -72,14 +121,15 @@ def trim_unicode(c: Column | str) -> Column:
     so the common case costs two one-character lookups.
     """
     c = _col(c)
-    edge = F.substring(c, 1, 1).isin(_WHITESPACE_LIST) | F.substring(c, -1, 1).isin(_WHITESPACE_LIST)
-    return F.when(edge, F.btrim(c, F.lit(WHITESPACE_CHARS))).otherwise(c)
+    ws = _text_literal(WHITESPACE_CHARS)
+    edge = (F.instr(ws, F.substring(c, 1, 1)) > 0) | (F.instr(ws, F.substring(c, -1, 1)) > 0)
+    return F.when(edge, F.btrim(c, ws)).otherwise(c)
 
 
 def null_if_missing(trimmed: Column | str) -> Column:
     """NULL for the trimmed texts that mean "missing", else the text."""
     t = _col(trimmed)
-    return F.when(~t.isin(TRIMMED_NULL_TOKENS), t)
+    return F.when(~F.array_contains(_text_array(tuple(TRIMMED_NULL_TOKENS)), t), t)
 
 
 def clean_text(c: Column | str) -> Column:

@@ -62,14 +62,26 @@ def _first_row(df: DataFrame) -> dict[str, int]:
     return {k: int(v) for k, v in df.first().asDict().items()}
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Write a batch to the session's checkpoint folder and continue from the written copy.
+
+    A normalised form batch is a stack of wide projections; staging it once means
+    the counts, the code checks and the snapshot write all read the same rows
+    without normalising again, a lost executor re-reads the staged files instead
+    of recomputing the lineage, and the joins that follow are planned against a
+    plain scan rather than the whole cleaning expression tree.
+    """
+    return df.checkpoint(eager=True)
+
+
 def prepare_qc_batch(raw: DataFrame, product_ref: DataFrame, load_time: dt.datetime, layout: FormLayout = QC_EXTRACT) -> DataFrame:
     require_headers(raw, layout)
-    return enrich_qc(normalize_qc(raw, load_time, layout), ref_lookup(product_ref))
+    return enrich_qc(stage(normalize_qc(raw, load_time, layout)), ref_lookup(product_ref))
 
 
 def prepare_qa_batch(raw: DataFrame, product_ref: DataFrame, load_time: dt.datetime, layout: FormLayout = QA_EXTRACT) -> DataFrame:
     require_headers(raw, layout)
-    return enrich_qa(normalize_qa(raw, load_time, layout), ref_lookup(product_ref))
+    return enrich_qa(stage(normalize_qa(raw, load_time, layout)), ref_lookup(product_ref))
 
 
 def ingest_qc(
@@ -146,7 +158,7 @@ def replace_product_master(
     Stored complaints and inspections keep the attributes they were loaded with.
     """
     require_headers(raw, layout)
-    batch = normalize_ref(raw, load_time or now_utc(), layout)
+    batch = stage(normalize_ref(raw, load_time or now_utc(), layout))
     counts = _first_row(ref_stats(batch))
     version = None
     if counts["total_rows"] > 0:

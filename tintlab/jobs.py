@@ -59,15 +59,15 @@ def _load_time() -> dt.datetime:
 
 
 def _qc_batch(spark: SparkSession, d: str) -> DataFrame:
-    return forms.normalize_qc(read_form_table(spark, d, QC_FORM), _load_time())
+    return _ingest.stage(forms.normalize_qc(read_form_table(spark, d, QC_FORM), _load_time()))
 
 
 def _qa_batch(spark: SparkSession, d: str) -> DataFrame:
-    return forms.normalize_qa(read_form_table(spark, d, QA_FORM), _load_time())
+    return _ingest.stage(forms.normalize_qa(read_form_table(spark, d, QA_FORM), _load_time()))
 
 
 def _ref_batch(spark: SparkSession, d: str) -> DataFrame:
-    return forms.normalize_ref(read_form_table(spark, d, REF_FORM), _load_time())
+    return _ingest.stage(forms.normalize_ref(read_form_table(spark, d, REF_FORM), _load_time()))
 
 
 def _store(spark: SparkSession, d: str, purpose: str) -> SnapshotStore:
@@ -425,3 +425,8 @@ def approx_measurement_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def linked_case_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _linked_case_groups(_qa(spark, tables_dir), _qc(spark, tables_dir))
+
+
+def failures_by_criterion_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly fail/pass/tested counts per criterion over every inspection round."""
+    return audits.failures_by_criterion_month(_qc(spark, tables_dir))

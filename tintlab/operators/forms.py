@@ -14,15 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tintlab.functions.cleaning import (
+    has_value_sql,
     key_part,
-    null_if_missing,
+    null_if_missing_sql,
     parse_date,
     parse_double,
     parse_integral,
     pass_fail,
     reader_nulls,
+    reader_nulls_sql,
     record_key,
-    trim_unicode,
+    sql_ident,
+    trim_unicode_sql,
 )
 from tintlab.schemas import (
     D_COLUMNS,
@@ -98,18 +101,22 @@ def _clean_cells(raw: DataFrame, layout: FormLayout) -> tuple[DataFrame, dict[st
     """Drop all-empty rows, then clean every mapped cell once.
 
     Returns the cleaned frame (one text column per mapped table column) and, per
-    table column, a reference to its cleaned cell. Typing then reads those
-    columns; cleaning stays one expression per cell, so the generated code of
-    the stage stays small however many parse steps read a cell.
+    table column, a reference to its cleaned cell. Each step is its own
+    projection, so every cell is tokenised, trimmed and null-mapped exactly once
+    however many parse steps read it (Catalyst does not merge projections that
+    would repeat a non-trivial expression). The projections are written as SQL
+    text so that a form of any width costs one parse per step to plan.
     """
-    present = set(raw.columns)
-    # Null tokens are applied to the raw cell, so a row of tokens only is empty.
-    non_empty = raw.filter(F.coalesce(*[reader_nulls(_q(c)) for c in raw.columns]).isNotNull())
-    mapped = [(hdr, col) for hdr, col in layout.columns if hdr in present]
-    # Two projections: the trimmed text is computed once per cell and then only
-    # referenced (Catalyst does not merge projections that would repeat it).
-    trimmed = non_empty.select([trim_unicode(reader_nulls(_q(hdr))).alias(f"_t_{col}") for hdr, col in mapped])
-    cleaned = trimmed.select([null_if_missing(F.col(f"_t_{col}")).alias(f"_c_{col}") for _, col in mapped])
+    position = {c: i for i, c in enumerate(raw.columns)}
+    mapped = [(hdr, col) for hdr, col in layout.columns if hdr in position]
+    # The all-empty test is written on the raw cells and in a different form
+    # from the token projection below: were a filter to contain the very
+    # expressions the projection aliases, Catalyst's constraint bookkeeping
+    # would double once per column.
+    non_empty = raw.filter(F.expr(" OR ".join(has_value_sql(sql_ident(c)) for c in raw.columns)))
+    tokens = non_empty.selectExpr(*[f"{reader_nulls_sql(sql_ident(h))} AS _n{position[h]}" for h, _ in mapped])
+    trimmed = tokens.selectExpr(*[f"{trim_unicode_sql(f'_n{position[h]}')} AS {sql_ident('_t_' + col)}" for h, col in mapped])
+    cleaned = trimmed.selectExpr(*[f"{null_if_missing_sql(sql_ident('_t_' + col))} AS {sql_ident('_c_' + col)}" for _, col in mapped])
     return cleaned, {col: F.col(f"_c_{col}") for _, col in mapped}
 
 

@@ -45,9 +45,15 @@ def _latest_value(value: Column) -> Column:
     return F.max_by(value, F.struct(F.col("qc_number"), F.col("upload_timestamp")))
 
 
+def _has_lot(df: DataFrame) -> DataFrame:
+    # Rows without a code or lot never match a (code, lot) join; dropping them
+    # before the shuffle keeps the NULL lot of a busy product out of the exchange.
+    return df.filter(F.col("product_code").isNotNull() & F.col("lot").isNotNull())
+
+
 def qc_colour_round_one(qc: DataFrame) -> DataFrame:
     """First-round colour readings per (product_code, lot), rounded to 2 decimals (halves away from zero)."""
-    return qc.filter((F.col("qc_number") == 1) & F.col("d2_1_color_upper").isNotNull()).select(
+    return _has_lot(qc).filter((F.col("qc_number") == 1) & F.col("d2_1_color_upper").isNotNull()).select(
         F.col("product_code").alias("_c_code"),
         F.col("lot").alias("_c_lot"),
         F.round("d2_1_color_upper", 2).alias("color_upper_qc1"),
@@ -138,7 +144,7 @@ def qa_qc_linked(qa: DataFrame, qc: DataFrame, ordered: bool = False) -> DataFra
         "corrective_action",
         "person_in_charge",
     )
-    b = qc.select(
+    b = _has_lot(qc).select(
         F.col("product_code").alias("_q_code"),
         F.col("lot").alias("_q_lot"),
         F.lit(True).alias("_q_match"),
@@ -288,8 +294,8 @@ def qc_monthly_failure(qc: DataFrame, ordered: bool = False) -> DataFrame:
 
 def qc_failure_with_country(qc: DataFrame, qa: DataFrame, ordered: bool = False) -> DataFrame:
     """Failed inspections joined to the complaints of the same product lot."""
-    failed = qc.filter(F.col("status") == STATUS_FAIL)
-    a = qa.select(
+    failed = _has_lot(qc).filter(F.col("status") == STATUS_FAIL)
+    a = _has_lot(qa).select(
         F.col("product_code").alias("_a_code"),
         F.col("lot").alias("_a_lot"),
         "country",
