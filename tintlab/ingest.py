@@ -38,6 +38,7 @@ from tintlab.schemas import (
     REF_TABLE,
     FormLayout,
 )
+from tintlab.session import run_folder
 from tintlab.sources.store import SnapshotStore
 
 MODES = ("upsert", "insert_only", "reset")
@@ -63,7 +64,7 @@ def _first_row(df: DataFrame) -> dict[str, int]:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Write a batch to the session's checkpoint folder and continue from the written copy.
+    """Write a batch as Parquet under the session's checkpoint folder and continue from the written copy.
 
     A normalised form batch is a stack of wide projections; staging it once means
     the counts, the code checks and the snapshot write all read the same rows
@@ -71,7 +72,9 @@ def stage(df: DataFrame) -> DataFrame:
     of recomputing the lineage, and the joins that follow are planned against a
     plain scan rather than the whole cleaning expression tree.
     """
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def prepare_qc_batch(raw: DataFrame, product_ref: DataFrame, load_time: dt.datetime, layout: FormLayout = QC_EXTRACT) -> DataFrame:

@@ -97,6 +97,19 @@ def _load_time(load_time: dt.datetime | Column | None) -> Column:
     return F.lit(load_time).cast("timestamp")
 
 
+def spread(raw: DataFrame) -> DataFrame:
+    """Spread an extract that scans as fewer partitions than the cluster has cores.
+
+    Cleaning is CPU-bound per cell; an extract stored as one file with a single
+    row group would otherwise be cleaned by one task. Extracts that already
+    arrive as many splits are left as they are (no shuffle).
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def _clean_cells(raw: DataFrame, layout: FormLayout) -> tuple[DataFrame, dict[str, Column]]:
     """Drop all-empty rows, then clean every mapped cell once.
 
@@ -107,6 +120,7 @@ def _clean_cells(raw: DataFrame, layout: FormLayout) -> tuple[DataFrame, dict[st
     would repeat a non-trivial expression). The projections are written as SQL
     text so that a form of any width costs one parse per step to plan.
     """
+    raw = spread(raw)
     position = {c: i for i, c in enumerate(raw.columns)}
     mapped = [(hdr, col) for hdr, col in layout.columns if hdr in position]
     # The all-empty test is written on the raw cells and in a different form

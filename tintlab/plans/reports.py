@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tintlab.functions.cleaning import is_filled, month_start, trim_unicode
-from tintlab.operators.reshape import chemicals_long, criteria_long, flag_latest_round, latest_round_per_lot
+from tintlab.operators.reshape import chemicals_long, flag_latest_round, latest_round_per_lot
 from tintlab.schemas import (
+    CRITERIA_LABELS,
     DIM7,
     PROBLEM_NOT_SPECIFIED,
     RISK_HIGH,
@@ -222,33 +223,71 @@ def qc_first_pass_yield(qc: DataFrame, ordered: bool = False) -> DataFrame:
     return _maybe_sorted(out, ordered, F.col("inspection_date").desc())
 
 
+def _criteria_stack(columns: list[tuple[str, str]], fields: tuple[str, ...]) -> Column:
+    """``stack`` of the nine criteria: one row per criterion with its label and per-criterion columns.
+
+    ``columns`` pairs each criterion with the prefix of its aggregated columns,
+    named ``<prefix><field>``.
+    """
+    args: list[Column] = []
+    for prefix, label in columns:
+        args.append(F.lit(label))
+        args.extend(F.col(f"{prefix}{f}") for f in fields)
+    return F.stack(F.lit(len(columns)), *args).alias("criteria_name", *fields)
+
+
 def qc_failure_by_criteria(qc: DataFrame, ordered: bool = False) -> DataFrame:
-    """Fail/pass counts per criterion over every round, by month, product, base and note."""
-    long = criteria_long(qc).withColumn("inspection_month", month_start("inspection_date"))
-    out = long.groupBy("inspection_month", *DIM7, "product_code", "base", "criteria_name", "note").agg(
-        F.count_if(~F.col("test_result")).alias("fail_count"),
-        F.count_if(F.col("test_result")).alias("pass_count"),
-        F.count(F.lit(1)).alias("total_tested"),
-    )
-    out = out.select(
-        "inspection_month", *DIM7, "product_code", "base", "criteria_name", "fail_count", "pass_count", "total_tested", "note"
+    """Fail/pass counts per criterion over every round, by month, product, base and note.
+
+    Counts are aggregated per group for all nine criteria at once and unpivoted
+    afterwards, so the table is read and shuffled once instead of nine times over.
+    """
+    keys = ["inspection_month", *DIM7, "product_code", "base", "note"]
+    aggs = []
+    for i, (col, _) in enumerate(CRITERIA_LABELS):
+        aggs += [F.count_if(~F.col(col)).alias(f"_c{i}fail_count"), F.count_if(F.col(col)).alias(f"_c{i}pass_count")]
+    per_group = qc.withColumn("inspection_month", month_start("inspection_date")).groupBy(*keys).agg(*aggs)
+    labels = [(f"_c{i}", label) for i, (_, label) in enumerate(CRITERIA_LABELS)]
+    long = per_group.select(*keys, _criteria_stack(labels, ("fail_count", "pass_count")))
+    out = (
+        long.withColumn("total_tested", F.col("fail_count") + F.col("pass_count"))
+        .filter(F.col("total_tested") > 0)
+        .select("inspection_month", *DIM7, "product_code", "base", "criteria_name", "fail_count", "pass_count", "total_tested", "note")
     )
     return _maybe_sorted(out, ordered, F.col("inspection_month").desc(), F.col("fail_count").desc())
 
 
 def qc_failure_by_criteria_unique(qc: DataFrame, ordered: bool = False) -> DataFrame:
-    """Per criterion, each lot counted once (failed if any round failed), by the lot's first month."""
-    lot_keys = [*DIM7, "product_code", "lot", "base", "criteria_name"]
-    per_lot = criteria_long(qc).groupBy(*lot_keys).agg(
-        month_start(F.min("inspection_date")).alias("inspection_month"),
-        F.max(F.when(~F.col("test_result"), F.lit(1)).otherwise(F.lit(0))).alias("_ever_failed"),
-        F.max("note").alias("note"),
+    """Per criterion, each lot counted once (failed if any round failed), by the lot's first month.
+
+    Each lot group is reduced once for all nine criteria (first date, tested,
+    failed and latest-sorting note among the rows that tested the criterion),
+    then unpivoted and counted per month and product.
+    """
+    lot_keys = [*DIM7, "product_code", "lot", "base"]
+    aggs = []
+    for i, (col, _) in enumerate(CRITERIA_LABELS):
+        tested = F.col(col).isNotNull()
+        aggs += [
+            F.min(F.when(tested, F.col("inspection_date"))).alias(f"_c{i}first_date"),
+            F.count(F.col(col)).alias(f"_c{i}tested"),
+            F.count_if(~F.col(col)).alias(f"_c{i}failed"),
+            F.max(F.when(tested, F.col("note"))).alias(f"_c{i}note"),
+        ]
+    per_lot = qc.groupBy(*lot_keys).agg(*aggs)
+    labels = [(f"_c{i}", label) for i, (_, label) in enumerate(CRITERIA_LABELS)]
+    long = per_lot.select(*lot_keys, _criteria_stack(labels, ("first_date", "tested", "failed", "note"))).filter(
+        F.col("tested") > 0
     )
-    out = per_lot.groupBy("inspection_month", *DIM7, "product_code", "base", "criteria_name").agg(
-        F.count_if(F.col("_ever_failed") == 1).alias("fail_count"),
-        F.count_if(F.col("_ever_failed") == 0).alias("pass_count"),
-        F.count(F.lit(1)).alias("total_lots"),
-        F.max("note").alias("note"),
+    out = (
+        long.withColumn("inspection_month", month_start("first_date"))
+        .groupBy("inspection_month", *DIM7, "product_code", "base", "criteria_name")
+        .agg(
+            F.count_if(F.col("failed") > 0).alias("fail_count"),
+            F.count_if(F.col("failed") == 0).alias("pass_count"),
+            F.count(F.lit(1)).alias("total_lots"),
+            F.max("note").alias("note"),
+        )
     )
     return _maybe_sorted(out, ordered, F.col("inspection_month").desc(), F.col("fail_count").desc())
 
