@@ -38,7 +38,7 @@ from tintlab.schemas import (
     REF_TABLE,
     FormLayout,
 )
-from tintlab.session import run_folder
+from tintlab.session import stage as stage_frame
 from tintlab.sources.store import SnapshotStore
 
 MODES = ("upsert", "insert_only", "reset")
@@ -64,17 +64,14 @@ def _first_row(df: DataFrame) -> dict[str, int]:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Write a batch as Parquet under the session's checkpoint folder and continue from the written copy.
+    """Stage a normalised form batch (see :func:`tintlab.session.stage`).
 
-    A normalised form batch is a stack of wide projections; staging it once means
-    the counts, the code checks and the snapshot write all read the same rows
-    without normalising again, a lost executor re-reads the staged files instead
-    of recomputing the lineage, and the joins that follow are planned against a
-    plain scan rather than the whole cleaning expression tree.
+    A normalised batch is a stack of wide projections; staging it once means the
+    counts, the code checks and the snapshot write all read the same rows without
+    normalising again, and the joins that follow are planned against a plain scan
+    rather than the whole cleaning expression tree.
     """
-    path = run_folder(df.sparkSession, "staged")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return stage_frame(df, "staged_batches")
 
 
 def prepare_qc_batch(raw: DataFrame, product_ref: DataFrame, load_time: dt.datetime, layout: FormLayout = QC_EXTRACT) -> DataFrame:

@@ -8,8 +8,8 @@ every inspection case of a busy lot would grow with the square of the lot's size
 Labels spread by alternating min-propagation: each lot takes the smallest label
 of its cases, each case the smallest label of its lots, until nothing changes.
 Every step is a join plus a grouped ``min`` (partially aggregated before the
-shuffle). Lineage is cut with ``checkpoint()`` after every round, so a lost
-executor recomputes one round, not the whole iteration history.
+shuffle). Every round is written to the checkpoint folder, so a lost executor
+recomputes one round, not the whole iteration history.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tintlab.session import stage
+
 
 def case_lot_edges(qa: DataFrame, qc: DataFrame) -> DataFrame:
     """Distinct (node, code, lot) edges for lots that both a complaint case and an inspection case name."""
@@ -37,21 +39,23 @@ def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, label) with label = smallest node of the node's component.
 
     Runs until a round changes no label; raises if ``max_rounds`` is reached
-    before that, so a truncated result is never returned.
+    before that, so a truncated result is never returned. Each round's labels
+    are written with a changed flag, so the convergence test is a scan of the
+    written round, not another join.
     """
-    e = edges.select("node", F.struct("product_code", "lot").alias("lot")).checkpoint()
-    labels = e.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    e = stage(edges.select("node", F.struct("product_code", "lot").alias("lot")), "components")
+    labels = stage(e.select("node").distinct().withColumn("label", F.col("node")), "components")
     for _ in range(max_rounds):
         lot_labels = e.join(labels, "node").groupBy("lot").agg(F.min("label").alias("lot_label"))
-        new = (
-            e.join(lot_labels, "lot")
-            .groupBy("node")
-            .agg(F.min("lot_label").alias("label"))
-            .checkpoint()
+        proposed = e.join(lot_labels, "lot").groupBy("node").agg(F.min("lot_label").alias("label"))
+        new = stage(
+            proposed.join(labels.withColumnRenamed("label", "_old"), "node").select(
+                "node", "label", (F.col("label") < F.col("_old")).alias("_changed")
+            ),
+            "components",
         )
-        changed = new.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
+        labels = new.select("node", "label")
+        if new.filter(F.col("_changed")).limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -50,3 +50,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint folder for one run of a job."""
     return f"{checkpoint_dir(spark)}/tintlab/{purpose}/{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, purpose: str = "staged") -> DataFrame:
+    """Write ``df`` as Parquet into a fresh folder under the checkpoint folder and read it back.
+
+    This cuts the lineage: later jobs, and recovery after a lost executor, start
+    from the written files instead of recomputing (or re-planning) everything
+    that produced them.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
