@@ -270,3 +270,23 @@ def test_staged_batch_plans_quickly(spark):
     batch = stage(forms.normalize_qc(raw, LOAD))
     lookup = enrich.ref_lookup(ref_rows(spark, [{"product_code": "P", "brand": "b", "updated_at": TS0}]))
     assert enrich.enrich_qc(batch, lookup).first().brand == "b"
+
+
+def test_csv_export_with_spreadsheet_headers(spark, tmp_path):
+    from tintlab.schemas import QC_SPREADSHEET
+    from tintlab.sources.tables import read_form
+
+    headers = [h for h, _ in QC_SPREADSHEET.columns]
+    row = {h: "" for h in headers}
+    # Made-up inspection row for the test.
+    row.update({"CaseID": " QC-1 ", "Date": "2024-02-03 00:00:00", "Product Code": "P1", "Lot": "L1", "QC #": "1",
+                "Status": "ไม่ผ่าน", "T2 เฉดสี": " ไม่ผ่าน ", "D 4 ค่าความหนาแน่น": "1.25", "ปริมาณ 1 (%)": "NA"})
+    path = tmp_path / "qc.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(",".join(f'"{h}"' for h in headers) + "\n")
+        fh.write(",".join(f'"{row[h]}"' for h in headers) + "\n")
+    raw = read_form(spark, str(path), "csv")
+    assert raw.columns == headers
+    out = forms.normalize_qc(raw, LOAD, QC_SPREADSHEET).first()
+    assert out.qc_unique_id == "QC-1_2024-02-03_P1_L1_1"
+    assert (out.t2_color, out.d4_density, out.quantity_1_pct, out.chemical_1) == (False, 1.25, None, None)

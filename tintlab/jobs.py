@@ -17,7 +17,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tintlab import ingest as _ingest
 from tintlab.operators import forms, loading
@@ -229,18 +228,19 @@ def clear_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count of each warehouse table; a table that is missing or unreadable counts 0."""
-    parts = []
+    """Row count of each warehouse table; a table that is missing or unreadable counts 0.
+
+    Each count runs inside its own guard (three small jobs), so a damaged table
+    shows as 0 instead of failing the whole status panel.
+    """
+    counts = []
     for t in (QA_TABLE, QC_TABLE, REF_TABLE):
         try:
-            df = spark.read.parquet(table_path(tables_dir, t))
-            parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count"))
+            n = spark.read.parquet(table_path(tables_dir, t)).count()
         except Exception:
-            parts.append(spark.createDataFrame([(t, 0)], "table_name string, row_count bigint"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            n = 0
+        counts.append((t, n))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def _ingest_qc(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
@@ -430,3 +430,8 @@ def linked_case_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failures_by_criterion_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly fail/pass/tested counts per criterion over every inspection round."""
     return audits.failures_by_criterion_month(_qc(spark, tables_dir))
+
+
+def rounds_to_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lots per month of first inspection by the round at which they first passed."""
+    return audits.rounds_to_pass(_qc(spark, tables_dir))

@@ -65,7 +65,10 @@ def flag_latest_round(qc: DataFrame) -> DataFrame:
 
     Rows get a surrogate id; the winner ids come from :func:`latest_round_per_lot`
     (map-side reduced as above) and are joined back on the id, which is unique and
-    evenly spread, so no lot's size decides the size of a task.
+    evenly spread, so no lot's size decides the size of a task. The ids come from
+    ``monotonically_increasing_id``, so ``qc`` must yield the same rows in the same
+    partitions each time it is read: a table scan or a staged frame does (see
+    :func:`tintlab.session.stage`), the output of a shuffle does not.
     """
     with_id = qc.withColumn("_row_id", F.monotonically_increasing_id())
     winners = latest_round_per_lot(with_id).select(F.col("_row_id").alias("_win_id"))

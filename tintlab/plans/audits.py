@@ -205,3 +205,17 @@ def failures_by_criterion_month(qc: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("total_tested"),
         )
     )
+
+
+def rounds_to_pass(qc: DataFrame) -> DataFrame:
+    """Lots per month of first inspection by the round at which they first passed.
+
+    ``first_pass_round`` is NULL for lots that never passed. Builds on
+    :func:`lot_round_history`: one aggregate per lot, then one per month and round.
+    """
+    history = lot_round_history(qc)
+    return (
+        history.withColumn("first_month", month_start("first_date"))
+        .groupBy("first_month", "first_pass_round")
+        .agg(F.count(F.lit(1)).alias("lots"), F.count_if(F.col("ever_failed")).alias("lots_with_failures"))
+    )
