@@ -6,7 +6,8 @@ nodes keeps the edge list linear in the data; pairing every complaint case with
 every inspection case of a busy lot would grow with the square of the lot's size.
 
 Labels spread by alternating min-propagation: each lot takes the smallest label
-of its cases, each case the smallest label of its lots, until nothing changes.
+of its cases, each case the smallest label of its lots and then the label of
+that label (pointer jumping), until nothing changes.
 Every step is a join plus a grouped ``min`` (partially aggregated before the
 shuffle). Every round is written to the checkpoint folder, so a lost executor
 recomputes one round, not the whole iteration history.
@@ -48,6 +49,12 @@ def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         lot_labels = e.join(labels, "node").groupBy("lot").agg(F.min("label").alias("lot_label"))
         proposed = e.join(lot_labels, "lot").groupBy("node").agg(F.min("lot_label").alias("label"))
+        # Pointer jumping: a label is itself a node of the same component, so a
+        # node may also take its label's label; chains shorten geometrically.
+        hop = proposed.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
+        proposed = proposed.join(hop, proposed["label"] == hop["_via"], "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
+        )
         new = stage(
             proposed.join(labels.withColumnRenamed("label", "_old"), "node").select(
                 "node", "label", (F.col("label") < F.col("_old")).alias("_changed")
