@@ -165,3 +165,20 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf0001):
     got = {r.inspection_month: (r.first_rounds, r.passed) for r in kpis.first_pass_yield_table(store).collect()}
     want = {r.inspection_month: (r.first_rounds, r.passed) for r in metrics.kpi_first_pass_yield(src, dims=("inspection_month",)).collect()}
     assert got == want
+
+
+def test_streams_equal_their_batch_jobs(spark, sf0001):
+    from collections import Counter
+
+    from tintlab.streaming import jobs as stream_jobs
+
+    def rows(df, drop=()):
+        return Counter(tuple(r) for r in df.drop(*drop).collect())
+
+    assert rows(stream_jobs.stream_qc_form_upsert(spark, sf0001), ["upload_timestamp"]) == rows(
+        jobs.ingest_qc_upsert(spark, sf0001), ["upload_timestamp"]
+    )
+    assert rows(stream_jobs.stream_qa_form_upsert(spark, sf0001), ["upload_timestamp"]) == rows(
+        jobs.ingest_qa_upsert(spark, sf0001), ["upload_timestamp"]
+    )
+    assert rows(stream_jobs.stream_failures_by_criterion(spark, sf0001)) == rows(jobs.failures_by_criterion_month(spark, sf0001))

@@ -7,19 +7,48 @@ import datetime as dt
 import pytest
 
 from tests.oracle import diff, duck, rows_of_duck, rows_of_spark, same_multiset, sql_names, sql_text
-from tintlab import jobs
+from tintlab import ingest, jobs
 from tintlab.operators import enrich, forms
+from tintlab.sources.store import SnapshotStore
 from tintlab.sources.tables import read_form_table, read_table
 
 LOAD_TIME = dt.datetime(2026, 7, 1, 8, 30, 0)
 
 # Jobs whose rows carry the run's load time: compared with a fixed load time instead.
-TIMED = {"qc_normalize", "qa_normalize", "ref_normalize", "qc_enrich", "qa_enrich"}
+TIMED = {
+    "qc_normalize",
+    "qa_normalize",
+    "ref_normalize",
+    "qc_enrich",
+    "qa_enrich",
+    "ingest_qc_upsert",
+    "ingest_qc_insert_only",
+    "ingest_qc_reset",
+    "ingest_qa_upsert",
+    "ingest_qa_insert_only",
+    "ingest_qa_reset",
+    "replace_product_master",
+}
+
+
+def _store(spark, d):
+    import tempfile
+
+    base = {t: f"{d}/{t}.parquet" for t in ("qc_inspections", "qa_complaints", "product_ref")}
+    return SnapshotStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), base=base)
 
 
 def _timed_frame(spark, d, name):
     from tintlab.ingest import stage
 
+    if name.startswith("ingest_qc_"):
+        mode = name.removeprefix("ingest_qc_")
+        return ingest.ingest_qc(_store(spark, d), read_form_table(spark, d, "qc_form_batch"), mode, LOAD_TIME).snapshot
+    if name.startswith("ingest_qa_"):
+        mode = name.removeprefix("ingest_qa_")
+        return ingest.ingest_qa(_store(spark, d), read_form_table(spark, d, "qa_form_batch"), mode, LOAD_TIME).snapshot
+    if name == "replace_product_master":
+        return ingest.replace_product_master(_store(spark, d), read_form_table(spark, d, "ref_form_batch"), LOAD_TIME).snapshot
     if name == "qc_normalize":
         return forms.normalize_qc(read_form_table(spark, d, "qc_form_batch"), LOAD_TIME)
     if name == "qa_normalize":

@@ -2,10 +2,13 @@
 
 A load never edits the stored table in place: each mode builds the complete new
 snapshot as one plan (anti-join of the stored rows against the batch keys, plus
-the batch), which the caller writes as a new version. The key side of every
-semi/anti join is reduced to *distinct* keys first. No side is broadcast on an
-estimate: both sides shuffle on the key unless adaptive execution measures the
-key side's shuffle output below its broadcast threshold and switches the join.
+the batch), which the caller writes as a new version.
+
+The batch is the small side. Its distinct keys are broadcast once a count has
+shown they fit (:func:`tintlab.operators.joins.join_small`), so the stored table
+is only scanned and filtered against a hash set, never shuffled; comparisons
+that need stored keys first reduce them to the ones the batch carries. Past the
+bound every join falls back to a shuffle join on the key.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tintlab.operators.enrich import missing_codes
+from tintlab.operators.joins import join_small
 from tintlab.schemas import STATUS_FAIL
 
 
@@ -23,19 +27,24 @@ def batch_keys(batch: DataFrame, key: str) -> DataFrame:
 
 
 def existing_keys(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Distinct non-NULL batch keys that equal a stored key exactly."""
-    return batch_keys(batch, key).join(batch_keys(stored, key), key, "left_semi")
+    """Distinct non-NULL batch keys that equal a stored key exactly.
+
+    The stored key column is filtered against the batch keys first, so only
+    stored keys that the batch carries ever reach a shuffle.
+    """
+    keys = batch_keys(batch, key)
+    return join_small(stored.select(key), keys, key, "left_semi").distinct()
 
 
 def rows_with_stored_key(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Batch rows (repeats kept) whose key is stored."""
-    return batch.join(batch_keys(stored, key), key, "left_semi")
+    return join_small(batch, existing_keys(batch, stored, key), key, "left_semi")
 
 
 def upsert_counts(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """One row: ``updated`` = batch rows whose non-NULL key is stored, ``inserted`` = the other batch rows."""
-    hits = batch_keys(stored, key).withColumn("_hit", F.lit(True))
-    flagged = batch.select(key).join(hits, key, "left")
+    hits = existing_keys(batch, stored, key).withColumn("_hit", F.lit(True))
+    flagged = join_small(batch.select(key), hits, key, "left")
     return flagged.agg(
         F.count_if(F.col("_hit").isNotNull()).alias("updated"),
         F.count_if(F.col("_hit").isNull()).alias("inserted"),
@@ -44,7 +53,7 @@ def upsert_counts(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 def delete_by_keys(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Stored rows whose key matches no value of ``keys`` (NULL stored keys never match, so they stay)."""
-    return stored.join(batch_keys(keys, key), key, "left_anti")
+    return join_small(stored, batch_keys(keys, key), key, "left_anti")
 
 
 def upsert_snapshot(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -54,7 +63,7 @@ def upsert_snapshot(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 def insert_only_snapshot(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """All stored rows, plus the batch rows whose key is not stored."""
-    new_rows = batch.join(batch_keys(stored, key), key, "left_anti")
+    new_rows = join_small(batch, existing_keys(batch, stored, key), key, "left_anti")
     return stored.unionByName(new_rows)
 
 
@@ -73,8 +82,8 @@ def qc_upload_summary(batch: DataFrame, stored: DataFrame, product_ref: DataFram
     The batch profile and the stored-key hits are one aggregate; the number of
     codes missing from the master joins it as a scalar subquery.
     """
-    hits = batch_keys(stored, "qc_unique_id").withColumn("_hit", F.lit(True))
-    flagged = batch.join(hits, "qc_unique_id", "left")
+    hits = existing_keys(batch, stored, "qc_unique_id").withColumn("_hit", F.lit(True))
+    flagged = join_small(batch, hits, "qc_unique_id", "left")
     failed = F.count_if(F.col("status") == STATUS_FAIL)
     prof = flagged.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -101,8 +110,8 @@ def qc_upload_summary(batch: DataFrame, stored: DataFrame, product_ref: DataFram
 
 def qa_upload_summary(batch: DataFrame, stored: DataFrame, product_ref: DataFrame) -> DataFrame:
     """The counts a complaint upload reports before it loads, as one row."""
-    hits = batch_keys(stored, "case_id").withColumn("_hit", F.lit(True))
-    flagged = batch.join(hits, "case_id", "left")
+    hits = existing_keys(batch, stored, "case_id").withColumn("_hit", F.lit(True))
+    flagged = join_small(batch, hits, "case_id", "left")
     prof = flagged.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("problem").isNull()).alias("missing_problem"),
