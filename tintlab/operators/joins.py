@@ -32,8 +32,15 @@ def join_small(
     on: str | list[str] | Column,
     how: str,
     max_rows: int | None = None,
+    fits: bool | None = None,
 ) -> DataFrame:
-    """``big.join(small, on, how)``, broadcasting ``small`` when its row count is within the bound."""
-    if fits_broadcast(small, max_rows):
+    """``big.join(small, on, how)``, broadcasting ``small`` when its row count is within the bound.
+
+    ``fits`` passes a decision already proven for ``small`` (for example because
+    it is a subset of a side that was counted), so no second count runs.
+    """
+    if fits is None:
+        fits = fits_broadcast(small, max_rows)
+    if fits:
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tintlab.operators.enrich import missing_codes
-from tintlab.operators.joins import join_small
+from tintlab.operators.joins import fits_broadcast, join_small
 from tintlab.schemas import STATUS_FAIL
 
 
@@ -26,26 +26,41 @@ def batch_keys(batch: DataFrame, key: str) -> DataFrame:
     return batch.select(key).filter(F.col(key).isNotNull()).distinct()
 
 
-def existing_keys(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def batch_keys_fit(batch: DataFrame, key: str) -> bool:
+    """Whether the batch's distinct keys are within the broadcast bound (one count).
+
+    Stored keys matched against the batch are a subset of these, so the same
+    decision holds for them.
+    """
+    return fits_broadcast(batch_keys(batch, key))
+
+
+def existing_keys(batch: DataFrame, stored: DataFrame, key: str, fits: bool | None = None) -> DataFrame:
     """Distinct non-NULL batch keys that equal a stored key exactly.
 
     The stored key column is filtered against the batch keys first, so only
     stored keys that the batch carries ever reach a shuffle.
     """
-    keys = batch_keys(batch, key)
-    return join_small(stored.select(key), keys, key, "left_semi").distinct()
+    fits = batch_keys_fit(batch, key) if fits is None else fits
+    return join_small(stored.select(key), batch_keys(batch, key), key, "left_semi", fits=fits).distinct()
 
 
 def rows_with_stored_key(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Batch rows (repeats kept) whose key is stored."""
-    return join_small(batch, existing_keys(batch, stored, key), key, "left_semi")
+    fits = batch_keys_fit(batch, key)
+    return join_small(batch, existing_keys(batch, stored, key, fits), key, "left_semi", fits=fits)
+
+
+def flag_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Batch rows with ``_hit`` true when their non-NULL key is stored, NULL otherwise."""
+    fits = batch_keys_fit(batch, key)
+    hits = existing_keys(batch, stored, key, fits).withColumn("_hit", F.lit(True))
+    return join_small(batch, hits, key, "left", fits=fits)
 
 
 def upsert_counts(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """One row: ``updated`` = batch rows whose non-NULL key is stored, ``inserted`` = the other batch rows."""
-    hits = existing_keys(batch, stored, key).withColumn("_hit", F.lit(True))
-    flagged = join_small(batch.select(key), hits, key, "left")
-    return flagged.agg(
+    return flag_stored(batch.select(key), stored, key).agg(
         F.count_if(F.col("_hit").isNotNull()).alias("updated"),
         F.count_if(F.col("_hit").isNull()).alias("inserted"),
     )
@@ -63,7 +78,8 @@ def upsert_snapshot(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 def insert_only_snapshot(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """All stored rows, plus the batch rows whose key is not stored."""
-    new_rows = join_small(batch, existing_keys(batch, stored, key), key, "left_anti")
+    fits = batch_keys_fit(batch, key)
+    new_rows = join_small(batch, existing_keys(batch, stored, key, fits), key, "left_anti", fits=fits)
     return stored.unionByName(new_rows)
 
 
@@ -82,8 +98,7 @@ def qc_upload_summary(batch: DataFrame, stored: DataFrame, product_ref: DataFram
     The batch profile and the stored-key hits are one aggregate; the number of
     codes missing from the master joins it as a scalar subquery.
     """
-    hits = existing_keys(batch, stored, "qc_unique_id").withColumn("_hit", F.lit(True))
-    flagged = join_small(batch, hits, "qc_unique_id", "left")
+    flagged = flag_stored(batch, stored, "qc_unique_id")
     failed = F.count_if(F.col("status") == STATUS_FAIL)
     prof = flagged.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -110,8 +125,7 @@ def qc_upload_summary(batch: DataFrame, stored: DataFrame, product_ref: DataFram
 
 def qa_upload_summary(batch: DataFrame, stored: DataFrame, product_ref: DataFrame) -> DataFrame:
     """The counts a complaint upload reports before it loads, as one row."""
-    hits = existing_keys(batch, stored, "case_id").withColumn("_hit", F.lit(True))
-    flagged = join_small(batch, hits, "case_id", "left")
+    flagged = flag_stored(batch, stored, "case_id")
     prof = flagged.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("problem").isNull()).alias("missing_problem"),
