@@ -13,7 +13,7 @@ import duckdb
 
 SQL_DIRS = [
     Path(__file__).resolve().parent.parent / "tintlab" / sub
-    for sub in ("plans/sql", "operators/sql", "sql")
+    for sub in ("plans/sql", "operators/sql", "streaming/sql", "sql")
 ]
 
 

@@ -10,6 +10,7 @@ from tests.oracle import diff, duck, rows_of_duck, rows_of_spark, same_multiset,
 from tintlab import ingest, jobs
 from tintlab.operators import enrich, forms
 from tintlab.sources.store import SnapshotStore
+from tintlab.streaming import jobs as stream_jobs
 from tintlab.sources.tables import read_form_table, read_table
 
 LOAD_TIME = dt.datetime(2026, 7, 1, 8, 30, 0)
@@ -72,7 +73,8 @@ def test_matches_reference_sql(spark, name, which, request):
     if which == "odd_dir" and name in TIE_DEPENDENT:
         pytest.skip("ties at the top round may resolve either way")
     d = request.getfixturevalue(which)
-    df = _timed_frame(spark, d, name) if name in TIMED else getattr(jobs, name)(spark, d)
+    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    df = _timed_frame(spark, d, name) if name in TIMED else job(spark, d)
     s_cols, s_rows = rows_of_spark(df)
     d_cols, d_rows = rows_of_duck(duck(d, LOAD_TIME), sql_text(name))
     assert s_cols == d_cols
