@@ -1,13 +1,11 @@
-"""Connected components of complaint and inspection cases linked through product lots.
+"""Connected components, and the groups of complaint and inspection cases linked through product lots.
 
-The graph is bipartite: case nodes on one side, (product_code, lot) nodes on the
-other, one edge per distinct (case, lot) pair. Linking cases through their lot
-nodes keeps the edge list linear in the data; pairing every complaint case with
-every inspection case of a busy lot would grow with the square of the lot's size.
+Labels start as the nodes themselves and fall to the smallest node of the
+component. In each round a node takes the smallest label among its neighbours and
+passes it on to the node that its old label names, then takes its label's label.
+Lowering the old label moves whole finished groups at once, so the rounds grow
+with the logarithm of the longest chain, not with its length.
 
-Labels spread by alternating min-propagation: each lot takes the smallest label
-of its cases, each case the smallest label of its lots and then the label of
-that label (pointer jumping), until nothing changes.
 Every step is a join plus a grouped ``min`` (partially aggregated before the
 shuffle). Every round is written to the checkpoint folder, so a lost executor
 recomputes one round, not the whole iteration history.
@@ -21,59 +19,67 @@ from pyspark.sql import functions as F
 from tintlab.session import stage
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label) for every node of ``edges`` (columns a and b, either way round); label is the component's smallest node."""
+    both = stage(edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "components")
+    labels = stage(both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")), "components")
+    while True:
+        near = (
+            both.join(labels.withColumnRenamed("node", "b"), "b")
+            .groupBy(F.col("a").alias("node"))
+            .agg(F.min("label").alias("near"))
+            .join(labels, "node")
+            .select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
+        )
+        lowered = (
+            near.select("node", "label")
+            .union(near.filter(F.col("label") < F.col("old")).select(F.col("old").alias("node"), "label"))
+            .groupBy("node")
+            .agg(F.min("label").alias("label"))
+        )
+        lowered = stage(lowered, "components")
+        hop = lowered.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
+        new = stage(
+            lowered.join(hop, F.col("label") == F.col("_via"))
+            .select("node", F.least("label", "_hop").alias("label"))
+            .join(labels.withColumnRenamed("label", "_old"), "node")
+            .select("node", "label", (F.col("label") < F.col("_old")).alias("_changed")),
+            "components",
+        )
+        labels = new.select("node", "label")
+        if new.filter("_changed").limit(1).count() == 0:
+            return labels
+
+
 def case_lot_edges(qa: DataFrame, qc: DataFrame) -> DataFrame:
-    """Distinct (node, code, lot) edges for lots that both a complaint case and an inspection case name."""
+    """Distinct (a = case, b = lot) edges for lots that both a complaint case and an inspection case name.
+
+    The graph has case nodes on one side and lot nodes on the other. Linking
+    cases through their lots keeps the edges linear in the data; pairing every
+    complaint case with every inspection case of a busy lot would not.
+    """
 
     def side(df: DataFrame, kind: str) -> DataFrame:
         return (
             df.filter(F.col("case_id").isNotNull() & F.col("product_code").isNotNull() & F.col("lot").isNotNull())
-            .select(F.concat(F.lit(f"{kind}:"), F.col("case_id")).alias("node"), "product_code", "lot")
+            .select(F.concat(F.lit(f"{kind}:"), F.col("case_id")).alias("a"), "product_code", "lot")
             .distinct()
         )
 
     a, b = side(qa, "qa"), side(qc, "qc")
     shared = a.select("product_code", "lot").distinct().join(b.select("product_code", "lot").distinct(), ["product_code", "lot"])
-    return a.unionByName(b).join(shared, ["product_code", "lot"], "left_semi")
-
-
-def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label) with label = smallest node of the node's component.
-
-    Runs until a round changes no label; raises if ``max_rounds`` is reached
-    before that, so a truncated result is never returned. Each round's labels
-    are written with a changed flag, so the convergence test is a scan of the
-    written round, not another join.
-    """
-    e = stage(edges.select("node", F.struct("product_code", "lot").alias("lot")), "components")
-    labels = stage(e.select("node").distinct().withColumn("label", F.col("node")), "components")
-    for _ in range(max_rounds):
-        lot_labels = e.join(labels, "node").groupBy("lot").agg(F.min("label").alias("lot_label"))
-        proposed = e.join(lot_labels, "lot").groupBy("node").agg(F.min("lot_label").alias("label"))
-        # Pointer jumping: a label is itself a node of the same component, so a
-        # node may also take its label's label; chains shorten geometrically.
-        hop = proposed.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
-        proposed = proposed.join(hop, proposed["label"] == hop["_via"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
-        )
-        new = stage(
-            proposed.join(labels.withColumnRenamed("label", "_old"), "node").select(
-                "node", "label", (F.col("label") < F.col("_old")).alias("_changed")
-            ),
-            "components",
-        )
-        labels = new.select("node", "label")
-        if new.filter(F.col("_changed")).limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")
+    # Lot nodes sort after all cases, so a component's smallest node is a case.
+    lot = F.concat(F.lit("~lot:"), F.to_json(F.struct("product_code", "lot")))
+    return a.unionByName(b).join(shared, ["product_code", "lot"], "left_semi").select("a", lot.alias("b"))
 
 
 def linked_case_groups(qa: DataFrame, qc: DataFrame) -> DataFrame:
     """One row per case with at least one link: case_id, kind, group_id, group_size."""
-    labels = connected_labels(case_lot_edges(qa, qc))
+    labels = connected_components(case_lot_edges(qa, qc)).filter(~F.col("node").startswith("~lot:"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
-        F.substring("node", 1, 2).alias("kind"),
         F.expr("substring(node, 4)").alias("case_id"),
+        F.substring("node", 1, 2).alias("kind"),
         F.col("label").alias("group_id"),
         "group_size",
-    ).select("case_id", "kind", "group_id", "group_size")
+    )
