@@ -2,8 +2,8 @@
 
 Two documents are linked when their sets of distinct shingles reach a Jaccard
 similarity. With all shingles in one fixed order, frequent ones last, linked sets
-must share one within their first few (the *prefix*), so only sets that meet in a
-prefix are compared:
+must share several within their first few (the *prefix*), so only sets that meet
+that often in their prefixes are compared:
 
 1. Equal sets become one node. Nodes with the same prefix and size form a group,
    and groups stand for their members while the prefixes are matched.
@@ -16,14 +16,15 @@ prefix are compared:
 4. In the lists that are left, every two nodes from different classes and of
    matching size are compared, so no link is lost.
 
-Shingles are 64-bit hashes.
+Shingles are 64-bit hashes; whole sets travel with 40 bits of each, which changes the
+count of common shingles of two documents with a chance of about one in a million.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tintlab.llm.words import Words, hash_words, mix, sequence_hashes, text_slices
@@ -32,6 +33,8 @@ from tintlab.operators.joins import join_small
 from tintlab.session import stage
 
 _HOT = np.uint64(1 << 63)
+# Prefix shingles that two linked sets have in common at least (all of them in smaller sets).
+COMMON = 8
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +99,7 @@ def _prefixes(size: int, percent: int, frequent):
                     at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
                     rank = np.where(known[at] == keys, _HOT + order[at].astype(np.uint64), keys)
                 by_rank = np.lexsort((rank, doc))
-                length = np.where(counts > 0, counts - -(-percent * counts // 100) + 1, 0)
+                length = np.minimum(counts, counts - -(-percent * counts // 100) + COMMON)
                 chosen = keys[by_rank][np.arange(len(keys)) - first[doc] < length[doc]]
                 ends = np.concatenate([[0], np.cumsum(length)])
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(k + np.uint64(7)), dtype=np.uint64)]) for k in (keys, chosen)]
@@ -113,12 +116,24 @@ def _prefixes(size: int, percent: int, frequent):
     return prefixes
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """The upper 40 of the shingles' 63 bits."""
+    return (keys >> np.uint64(23)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    short = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 5)
+    full = np.zeros((len(short), 8), np.uint8)
+    full[:, :5] = short
+    return full.view("<u8").ravel()
+
+
 def _pack_sets(size: int):
     def pack(batches):
         for batch in batches:
             for lo, hi, data, offsets in text_slices(batch["text"]):
                 keys, first = shingle_sets(hash_words(data, offsets, lower=True), size)
-                yield pa.record_batch([batch["node"].slice(lo, hi - lo), pa.array([k.tobytes() for k in np.split(keys, first[1:-1])], pa.binary())], names=["node", "shingles"])
+                yield pa.record_batch([batch["node"].slice(lo, hi - lo), pa.array([_packed(k) for k in np.split(keys, first[1:-1])], pa.binary())], names=["node", "shingles"])
 
     return pack
 
@@ -128,7 +143,7 @@ def _linked(percent: int):
         for batch in batches:
             keep = []
             for a, b in zip(batch["set_a"], batch["set_b"], strict=True):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+                a, b = _unpacked(a), _unpacked(b)
                 both = np.sort(np.concatenate([a, b]), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= percent * (len(a) + len(b) - common))
@@ -175,35 +190,34 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80) ->
         .select("group", F.explode("prefix").alias("list"))
     )
     shared = tokens.groupBy("list").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("list")
-    met = tokens.join(shared, "list").unionByName(groups.filter("n_nodes > 1").select("group", F.col("prefix_hash").alias("list")))
+    met = tokens.join(shared, "list").withColumn("weight", F.lit(1)).unionByName(
+        groups.filter("n_nodes > 1").select("group", F.col("prefix_hash").alias("list"), F.lit(COMMON).alias("weight"))
+    )
     members = nodes.join(groups, same_prefix).select("group", "node", "n_shingles")
-    lists = stage(met.join(members, "group").select("list", "node", "n_shingles"), "lists")
+    lists = stage(met.join(members, "group").select("list", "weight", "node", "n_shingles"), "lists")
 
-    def near_in_size(a: str, b: str):
+    def near_in_size(a: str, b: str) -> Column:
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
+    def met_often(pairs: DataFrame, n_a: str, n_b: str) -> DataFrame:
+        needed = F.least(F.lit(COMMON), F.ceil(F.greatest(n_a, n_b) * percent / 100))
+        return pairs.groupBy("a", "b").agg(F.sum("weight").alias("common"), F.min(needed).alias("needed")).filter("common >= needed").select("a", "b")
+
     pivots = lists.groupBy("list").agg(F.min(F.struct("node", "n_shingles")).alias("pivot"))
-    first_pairs = stage(
-        lists.join(pivots, "list")
-        .filter((F.col("node") != F.col("pivot.node")) & near_in_size("n_shingles", "pivot.n_shingles"))
-        .select(F.col("pivot.node").alias("a"), F.col("node").alias("b"))
-        .distinct(),
-        "pairs",
-    )
+    starred = lists.join(pivots, "list").filter((F.col("node") != F.col("pivot.node")) & near_in_size("n_shingles", "pivot.n_shingles"))
+    starred = starred.select(F.col("pivot.node").alias("a"), F.col("node").alias("b"), "weight", "n_shingles", F.col("pivot.n_shingles").alias("n_a"))
+    first_pairs = stage(met_often(starred, "n_shingles", "n_a"), "pairs")
     links = stage(_verified(first_pairs, docs, size, percent), "links")
     classes = connected_components(links)
 
-    placed = lists.join(classes, "node", "left").withColumn("class", F.coalesce("label", "node")).select("list", "node", "n_shingles", "class")
+    placed = lists.join(classes, "node", "left").withColumn("class", F.coalesce("label", "node")).select("list", "weight", "node", "n_shingles", "class")
     mixed = placed.groupBy("list").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high").select("list")
     open_lists = stage(placed.join(mixed, "list"), "open-lists")
     other = open_lists.select("list", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("class").alias("class_b"))
-    rest = (
-        open_lists.join(other, "list")
-        .filter((F.col("node") < F.col("b")) & (F.col("class") != F.col("class_b")) & near_in_size("n_shingles", "n_b"))
-        .select(F.col("node").alias("a"), "b")
-        .distinct()
-        .join(first_pairs, ["a", "b"], "left_anti")
+    apart = open_lists.join(other, "list").filter(
+        (F.col("node") < F.col("b")) & (F.col("class") != F.col("class_b")) & near_in_size("n_shingles", "n_b")
     )
+    rest = met_often(apart.withColumnRenamed("node", "a"), "n_shingles", "n_b").join(first_pairs, ["a", "b"], "left_anti")
     more = stage(_verified(stage(rest, "pairs"), docs, size, percent), "links")
     if more.limit(1).count():
         classes = connected_components(links.union(more))
