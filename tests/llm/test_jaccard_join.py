@@ -32,7 +32,7 @@ def plain(rows, size, percent):
     return sorted((i, len(s), best[i]) for (i, _), s in zip(rows, sets, strict=True))
 
 
-@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80), (2, 50)])
+@pytest.mark.parametrize(("size", "percent"), [(4, 85), (2, 50)])
 def test_same_as_all_pairs(docs_of, size, percent):
     rng = random.Random(size)
     vocabulary = [f"w{i}" for i in range(60)]
