@@ -23,6 +23,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tintlab.operators import loading
 from tintlab.operators.enrich import enrich_qa, enrich_qc, missing_codes, ref_lookup
@@ -166,6 +167,17 @@ def replace_product_master(
     return IngestResult(REF_TABLE, "overwrite", store.read(REF_TABLE), version, counts)
 
 
+def upload_report(result: IngestResult) -> DataFrame:
+    """One row about a load: its counts, the product codes missing from the master (sorted) and the rows now stored."""
+    codes = result.missing_codes.agg(F.sort_array(F.collect_set("product_code")).alias("missing_codes"))
+    return codes.crossJoin(result.snapshot.agg(F.count(F.lit(1)).alias("snapshot_rows"))).select(  # one row each
+        *(F.lit(n).cast("bigint").alias(name) for name, n in result.counts.items()),
+        F.size("missing_codes").cast("bigint").alias("missing_code_count"),
+        "missing_codes",
+        "snapshot_rows",
+    )
+
+
 def clear_table(store: SnapshotStore, table: str) -> int:
     """Empty a table (an empty snapshot with its schema) and return how many rows it held."""
     stored = store.read(table)

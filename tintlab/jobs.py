@@ -257,6 +257,12 @@ def ingest_qc_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest_qc(spark, tables_dir, "upsert")
 
 
+def ingest_qc_upsert_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the QC extract by upsert and report the upload in one row: counts, unknown codes and the table's new size."""
+    store = _store(spark, tables_dir, "ingest_qc_report")
+    return _ingest.upload_report(_ingest.ingest_qc(store, read_form_table(spark, tables_dir, QC_FORM), "upsert"))
+
+
 def ingest_qc_insert_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest_qc(spark, tables_dir, "insert_only")
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tintlab.schemas import CHEMICAL_SLOTS, CRITERIA_LABELS, D_COLUMNS, DIM7
+from tintlab.session import stage
 
 
 def _stack(pairs: list[tuple[Column, Column]], names: tuple[str, str]) -> Column:
@@ -65,12 +66,11 @@ def flag_latest_round(qc: DataFrame) -> DataFrame:
 
     Rows get a surrogate id; the winner ids come from :func:`latest_round_per_lot`
     (map-side reduced as above) and are joined back on the id, which is unique and
-    evenly spread, so no lot's size decides the size of a task. The ids come from
-    ``monotonically_increasing_id``, so ``qc`` must yield the same rows in the same
-    partitions each time it is read: a table scan or a staged frame does (see
-    :func:`tintlab.session.stage`), the output of a shuffle does not.
+    evenly spread, so no lot's size decides the size of a task. The numbered rows
+    are staged first: both sides of the join then see the same ids, wherever
+    ``qc`` comes from and even if a task is run again.
     """
-    with_id = qc.withColumn("_row_id", F.monotonically_increasing_id())
+    with_id = stage(qc.withColumn("_row_id", F.monotonically_increasing_id()), "latest-round")
     winners = latest_round_per_lot(with_id).select(F.col("_row_id").alias("_win_id"))
     return (
         with_id.join(winners, with_id["_row_id"] == winners["_win_id"], "left")

@@ -11,7 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tintlab.functions.cleaning import month_start
+from tintlab.operators.reshape import latest_round_per_lot
 from tintlab.plans import reports
+from tintlab.schemas import STATUS_FAIL
 
 
 def _yield(passed: str, rounds: str):
@@ -30,12 +33,12 @@ def kpi_first_pass_yield(qc: DataFrame, dims: tuple[str, ...] = ("inspection_mon
 
 def kpi_failures(qc: DataFrame) -> DataFrame:
     """Monthly failed inspections: every round, and only each lot's latest round."""
-    mf = reports.qc_monthly_failure(qc)
-    return mf.groupBy("inspection_month").agg(
-        F.count(F.lit(1)).alias("inspections"),
-        F.count_if(F.col("is_failed") == 1).alias("failures_all"),
-        F.count_if((F.col("is_failed") == 1) & (F.col("is_latest") == 1)).alias("failures_latest"),
-    )
+    month, failed = month_start("inspection_date").alias("inspection_month"), F.count_if(F.col("status") == STATUS_FAIL)
+    none = F.lit(0).cast("bigint")
+    every = qc.groupBy(month).agg(F.count(F.lit(1)).alias("inspections"), failed.alias("failures_all"), none.alias("failures_latest"))
+    latest = latest_round_per_lot(qc).groupBy(month).agg(none.alias("inspections"), none.alias("failures_all"), failed.alias("failures_latest"))
+    # Two short lists of months; adding them up also pairs the rows without a month.
+    return every.unionByName(latest).groupBy("inspection_month").agg(*(F.sum(c).alias(c) for c in ("inspections", "failures_all", "failures_latest")))
 
 
 def kpi_completion(qa: DataFrame) -> DataFrame:

@@ -76,15 +76,19 @@ def qc_chemical_summary(qc: DataFrame, ordered: bool = False) -> DataFrame:
     Several first-round colour rows of a lot multiply the chemical rows before the
     sum, as the report has always computed it.
     """
-    joined = _join_colours(chemicals_long(qc), qc_colour_round_one(qc))
-    out = joined.groupBy(*CHEMICAL_SUMMARY_KEYS).agg(
+    used = chemicals_long(qc).groupBy(*CHEMICAL_SUMMARY_KEYS).agg(
         month_start(F.min("inspection_date")).alias("inspection_month"),
-        F.max("color_upper_qc1").alias("color_upper_qc1"),
-        F.max("color_lower_qc1").alias("color_lower_qc1"),
-        F.sum("quantity_pct").alias("total_quantity_pct"),
+        F.sum("quantity_pct").alias("_quantity"),
         F.max("remarks").alias("remarks"),
         F.max("note").alias("note"),
     )
+    colours = qc_colour_round_one(qc).groupBy("_c_code", "_c_lot").agg(
+        F.count(F.lit(1)).alias("_readings"),
+        F.max("color_upper_qc1").alias("color_upper_qc1"),
+        F.max("color_lower_qc1").alias("color_lower_qc1"),
+    )
+    # Both sides are summed up before they meet, so the NULL lot of a busy product reaches the join as few rows.
+    out = _join_colours(used, colours).withColumn("total_quantity_pct", F.col("_quantity") * F.coalesce("_readings", F.lit(1)))
     out = out.select(
         "inspection_month",
         *DIM7,
@@ -98,7 +102,7 @@ def qc_chemical_summary(qc: DataFrame, ordered: bool = False) -> DataFrame:
         "remarks",
         "note",
     )
-    return _maybe_sorted(out, ordered, F.col("inspection_month").desc(), F.col("product_code"), F.col("lot"), F.col("chemical_name"))
+    return _maybe_sorted(out, ordered, F.col("product_code"), F.col("lot"), F.col("chemical_name"))
 
 
 def qc_overview(qc: DataFrame, ordered: bool = False) -> DataFrame:
@@ -109,7 +113,7 @@ def qc_overview(qc: DataFrame, ordered: bool = False) -> DataFrame:
         counts.append(F.count_if(F.col(c)).alias(f"t{i}_pass"))
         counts.append(F.count_if(~F.col(c)).alias(f"t{i}_fail"))
     out = latest.groupBy("inspection_month", *DIM7, "product_code").agg(*counts, F.count(F.lit(1)).alias("total_products"))
-    return _maybe_sorted(out, ordered, F.col("inspection_month").desc(), F.col("product_code"))
+    return _maybe_sorted(out, ordered, F.col("inspection_month"), F.col("product_code"))
 
 
 def risk_flag(status: Column, matched: Column) -> Column:
@@ -254,7 +258,7 @@ def qc_failure_by_criteria(qc: DataFrame, ordered: bool = False) -> DataFrame:
         .filter(F.col("total_tested") > 0)
         .select("inspection_month", *DIM7, "product_code", "base", "criteria_name", "fail_count", "pass_count", "total_tested", "note")
     )
-    return _maybe_sorted(out, ordered, F.col("inspection_month").desc(), F.col("fail_count").desc())
+    return _maybe_sorted(out, ordered, F.col("fail_count").desc())
 
 
 def qc_failure_by_criteria_unique(qc: DataFrame, ordered: bool = False) -> DataFrame:
@@ -289,7 +293,7 @@ def qc_failure_by_criteria_unique(qc: DataFrame, ordered: bool = False) -> DataF
             F.max("note").alias("note"),
         )
     )
-    return _maybe_sorted(out, ordered, F.col("inspection_month").desc(), F.col("fail_count").desc())
+    return _maybe_sorted(out, ordered, F.col("fail_count").desc())
 
 
 def qc_max_rounds(qc: DataFrame, ordered: bool = False) -> DataFrame:
@@ -356,7 +360,7 @@ def qc_failure_with_country(qc: DataFrame, qa: DataFrame, ordered: bool = False)
         "qa_problem",
         "qa_problem_type",
     )
-    return _maybe_sorted(out, ordered, F.col("inspection_month").desc())
+    return _maybe_sorted(out, ordered, F.col("inspection_month").desc(), F.col("country"))
 
 
 def qc_repeat_offenders(qc: DataFrame, ordered: bool = False) -> DataFrame:
@@ -426,7 +430,7 @@ def qc_color_with_chemicals(qc: DataFrame, ordered: bool = False) -> DataFrame:
         "remarks",
         "note",
     )
-    return _maybe_sorted(out, ordered, F.col("inspection_month").desc(), F.col("product_code"))
+    return _maybe_sorted(out, ordered, F.col("inspection_month").desc(), F.col("product_code"), F.col("lot"), F.col("chemical_name"))
 
 
 def qc_lot_criteria_pivot(qc: DataFrame, ordered: bool = False) -> DataFrame:
@@ -447,4 +451,29 @@ def qc_lot_criteria_pivot(qc: DataFrame, ordered: bool = False) -> DataFrame:
         "max_qc_rounds",
         "final_status",
     )
-    return _maybe_sorted(out, ordered, F.col("inspection_month").desc(), F.col("product_code"))
+    return _maybe_sorted(out, ordered, F.col("inspection_month").desc(), F.col("product_code"), F.col("lot"))
+
+
+QC_REPORTS = (
+    qc_chemical_summary,
+    qc_overview,
+    qc_first_pass_yield,
+    qc_failure_by_criteria,
+    qc_failure_by_criteria_unique,
+    qc_max_rounds,
+    qc_monthly_failure,
+    qc_repeat_offenders,
+    qc_color_with_chemicals,
+    qc_lot_criteria_pivot,
+)
+
+
+def register_views(qc: DataFrame, qa: DataFrame, product_ref: DataFrame) -> list[str]:
+    """Register the three tables and all reports as temporary views, for ``spark.sql``; returns the view names."""
+    views = {"qc_inspections": qc, "qa_complaints": qa, "product_ref": product_ref}
+    views |= {report.__name__: report(qc) for report in QC_REPORTS}
+    views |= {report.__name__: report(qa) for report in (qa_base, qa_problem_summary)}
+    views |= {"qa_qc_linked": qa_qc_linked(qa, qc), "qc_failure_with_country": qc_failure_with_country(qc, qa)}
+    for name, frame in views.items():
+        frame.createOrReplaceTempView(name)
+    return sorted(views)

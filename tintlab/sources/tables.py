@@ -19,11 +19,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns in schema order, cast to the schema types; absent columns become NULL."""
+    """Select the schema's columns in schema order and types; absent columns and values that do not fit the type become NULL."""
     have = set(df.columns)
     return df.select(
         [
-            (F.col(f"`{f.name}`").cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+            (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in schema.fields
         ]
     )

@@ -19,6 +19,7 @@ from tintlab.functions.cleaning import month_start
 from tintlab.operators.reshape import criteria_long
 from tintlab.schemas import QC_SCHEMA, STATUS_PASS
 from tintlab.sources.store import SnapshotStore
+from tintlab.streaming.ingest import query_id
 
 FPY_TABLE = "stream_first_pass_yield"
 FPY_SCHEMA = T.StructType(
@@ -74,9 +75,9 @@ def criterion_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _merge_sink(store: SnapshotStore, table: str, schema: T.StructType, keys: list[str], name: str):
+def _merge_sink(store: SnapshotStore, table: str, schema: T.StructType, keys: list[str], checkpoint_location: str):
     def write(updated: DataFrame, batch_id: int) -> None:
-        tag = f"{name}-b{batch_id}"
+        tag = f"{query_id(store.spark, checkpoint_location)}-b{batch_id}"
         if store.has_tag(table, tag):
             return
         old = store.read(table, schema)
@@ -94,7 +95,7 @@ def _merge_sink(store: SnapshotStore, table: str, schema: T.StructType, keys: li
 def _start(agg: DataFrame, store, table, schema, keys, checkpoint_location, name, available_now) -> StreamingQuery:
     writer = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(_merge_sink(store, table, schema, keys, name))
+        .foreachBatch(_merge_sink(store, table, schema, keys, checkpoint_location))
         .option("checkpointLocation", checkpoint_location)
         .queryName(name)
     )
