@@ -57,3 +57,18 @@ def test_large_family_and_empty_table(docs_of):
     out = near_duplicate_classes(docs_of(family)).collect()
     assert {r.component_id for r in out} == {0}
     assert near_duplicate_classes(docs_of(["a"]).filter("false")).count() == 0
+
+
+def test_family_of_mostly_unlinked_copies(docs_of):
+    """Many copies of one text that differ a little too much, cut into several blocks; only few of them link."""
+    rng = random.Random(9)
+    base, rows = [f"w{i}" for i in range(120)], []
+    for i in range(260):
+        words = list(rows[rng.randrange(len(rows))][1].split() if i % 5 == 4 else base)
+        for k in rng.sample(range(120), 2 if i % 5 == 4 else 6):
+            words[k] = f"new{rng.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    expected = plain(rows, 4, 85)
+    assert 100 < len({c for *_, c in expected}) < 255
+    got = sorted((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicate_classes(docs_of(rows), 4, 85).collect())
+    assert got == expected

@@ -13,8 +13,11 @@ that often in their prefixes are compared:
    their whole sets. Components of the links found so far settle most lists: all
    their nodes are already in one class. This keeps a family of many near copies
    linear in its size.
-4. In the lists that are left, every two nodes from different classes and of
-   matching size are compared, so no link is lost.
+4. In the lists that are left, every two nodes from different classes are
+   compared, so no link is lost. Short lists give pairs of nodes. The nodes of long
+   ones, such as a family of copies that differ a little too much, are cut into
+   blocks of bounded size; a task counts the common shingles within two blocks by a
+   matrix product and returns links only.
 
 Shingles are 64-bit hashes; whole sets travel with 40 bits of each, which changes the
 count of common shingles of two documents with a chance of about one in a million.
@@ -35,6 +38,9 @@ from tintlab.session import stage
 _HOT = np.uint64(1 << 63)
 # Prefix shingles that two linked sets have in common at least (all of them in smaller sets).
 COMMON = 8
+# Longest list whose nodes are paired one by one, and shingles in a block of a longer one.
+SHORT_LIST = 32
+BLOCK_SHINGLES = 1 << 14
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -152,11 +158,51 @@ def _linked(percent: int):
     return linked
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _linked_in_blocks(percent: int):
+    def linked(nodes: pa.Table) -> pa.Table:
+        sets = [_unpacked(s) for s in nodes["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = seen > 1
+        owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+        common = np.zeros((len(sets), len(sets)), np.int64)
+        for lo in range(0, int(shared.sum()), 4096):
+            here = (column >= lo) & (column < lo + 4096)
+            part = np.zeros((len(sets), 4096), np.float32)
+            part[owner[here], column[here] - lo] = 1
+            common += (part @ part.T).astype(np.int64)
+        node, label = nodes["node"].to_numpy(), nodes["class"].to_numpy()
+        near = 100 * common >= percent * (sizes[:, None] + sizes - common)
+        a, b = np.nonzero(near & (label[:, None] < label))
+        _, one = np.unique(np.stack([label[a], label[b]]), axis=1, return_index=True)  # one link joins two classes
+        return pa.table({"a": node[a[one]], "b": node[b[one]]})
+
+    return linked
+
+
+def _block_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the classes of each pivot's members (pivot, node, n_shingles, class), one or more for every two that have any."""
+    blocks = members.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("n_blocks"))
+    own = join_small(members, blocks, "pivot", "inner").withColumn("own", F.pmod(F.xxhash64("node"), "n_blocks"))
+    # Two blocks meet in one task, which also compares the nodes within each.
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1), lambda i: (i != F.col("own")) | (F.col("n_blocks") == 1))
+    met = own.withColumn("other", F.explode(others)).select("pivot", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "class")
+    return met.join(sets, "node").groupBy("pivot", "low", "high").applyInArrow(_linked_in_blocks(percent), "a long, b long")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node")))
+
+
+def _sets_of(nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The whole shingle sets of the nodes: (node, shingles)."""
+    texts = join_small(docs.select(F.col("doc_id").alias("node"), "text"), stage(nodes.distinct(), "set-nodes"), "node", "left_semi")
+    return stage(texts.mapInArrow(_pack_sets(size), "node long, shingles binary"), "shingle-sets")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
-    texts = join_small(docs.select(F.col("doc_id").alias("node"), "text"), nodes, "node", "left_semi")
-    sets = stage(texts.mapInArrow(_pack_sets(size), "node long, shingles binary"), "shingle-sets")
     both = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b").join(
         sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a"
     )
@@ -207,18 +253,27 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80) ->
     starred = lists.join(pivots, "list").filter((F.col("node") != F.col("pivot.node")) & near_in_size("n_shingles", "pivot.n_shingles"))
     starred = starred.select(F.col("pivot.node").alias("a"), F.col("node").alias("b"), "weight", "n_shingles", F.col("pivot.n_shingles").alias("n_a"))
     first_pairs = stage(met_often(starred, "n_shingles", "n_a"), "pairs")
-    links = stage(_verified(first_pairs, docs, size, percent), "links")
+    links = stage(_verified(first_pairs, _sets_of(_ends(first_pairs), docs, size), percent), "links")
     classes = connected_components(links)
 
     placed = lists.join(classes, "node", "left").withColumn("class", F.coalesce("label", "node")).select("list", "weight", "node", "n_shingles", "class")
-    mixed = placed.groupBy("list").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high").select("list")
+    mixed = (
+        placed.groupBy("list")
+        .agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("node").alias("pivot"), F.count(F.lit(1)).alias("n_nodes"))
+        .filter("low < high")
+        .select("list", "pivot", "n_nodes")
+    )
     open_lists = stage(placed.join(mixed, "list"), "open-lists")
-    other = open_lists.select("list", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("class").alias("class_b"))
-    apart = open_lists.join(other, "list").filter(
+    short = open_lists.filter(F.col("n_nodes") <= SHORT_LIST)
+    other = short.select("list", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("class").alias("class_b"))
+    apart = short.join(other, "list").filter(
         (F.col("node") < F.col("b")) & (F.col("class") != F.col("class_b")) & near_in_size("n_shingles", "n_b")
     )
-    rest = met_often(apart.withColumnRenamed("node", "a"), "n_shingles", "n_b").join(first_pairs, ["a", "b"], "left_anti")
-    more = stage(_verified(stage(rest, "pairs"), docs, size, percent), "links")
+    # Two nodes that meet in no long list have all their common lists here.
+    rest = stage(met_often(apart.withColumnRenamed("node", "a"), "n_shingles", "n_b").join(first_pairs, ["a", "b"], "left_anti"), "pairs")
+    members = stage(open_lists.filter(F.col("n_nodes") > SHORT_LIST).select("pivot", "node", "n_shingles", "class").distinct(), "members")
+    sets = _sets_of(_ends(rest).union(members.select("node")), docs, size)
+    more = stage(_verified(rest, sets, percent).union(_block_links(members, sets, percent)), "links")
     if more.limit(1).count():
         classes = connected_components(links.union(more))
 
