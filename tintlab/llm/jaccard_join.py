@@ -40,7 +40,7 @@ _HOT = np.uint64(1 << 63)
 COMMON = 8
 # Longest list whose nodes are paired one by one, and shingles in a block of a longer one.
 SHORT_LIST = 32
-BLOCK_SHINGLES = 1 << 14
+BLOCK_SHINGLES = 1 << 13
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -273,7 +273,7 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80) ->
     rest = stage(met_often(apart.withColumnRenamed("node", "a"), "n_shingles", "n_b").join(first_pairs, ["a", "b"], "left_anti"), "pairs")
     members = stage(open_lists.filter(F.col("n_nodes") > SHORT_LIST).select("pivot", "node", "n_shingles", "class").distinct(), "members")
     sets = _sets_of(_ends(rest).union(members.select("node")), docs, size)
-    more = stage(_verified(rest, sets, percent).union(_block_links(members, sets, percent)), "links")
+    more = stage(_verified(rest, sets, percent), "links").union(stage(_block_links(members, sets, percent), "links"))
     if more.limit(1).count():
         classes = connected_components(links.union(more))
 
