@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 import tempfile
 
@@ -12,7 +13,7 @@ from tintlab import jobs
 from tintlab.operators.components import connected_components
 from tintlab.operators.reshape import flag_latest_round
 from tintlab.plans import metrics, reports
-from tintlab.schemas import QC_SCHEMA
+from tintlab.schemas import QC_SCHEMA, STATUS_FAIL
 from tintlab.sources.store import SnapshotStore
 from tintlab.sources.tables import conform, read_form_table, read_table
 from tintlab.streaming import ingest as streams
@@ -83,3 +84,31 @@ def test_reports_as_views_and_their_order(spark, sf0001):
     assert fails == sorted(fails, reverse=True)
     rows = [(r.inspection_month, r.product_code) for r in reports.qc_overview(qc, ordered=True).collect() if r.inspection_month and r.product_code]
     assert rows == sorted(rows)
+
+
+def test_kpis_by_dimension_and_month_range(spark, sf0001):
+    qc, qa = read_table(spark, sf0001, "qc_inspections"), read_table(spark, sf0001, "qa_complaints")
+    months = (dt.date(2024, 2, 1), dt.date(2024, 5, 1))
+    days = "BETWEEN DATE'2024-02-01' AND DATE'2024-05-31'"
+
+    got = {r.brand: r[1:] for r in metrics.kpi_failures(qc, ("brand",), months).collect()}
+    counted = flag_latest_round(qc).filter(f"inspection_date {days}").groupBy("brand")
+    fails = counted.agg(F.count("*"), F.expr(f"count_if(status = '{STATUS_FAIL}')"), F.expr(f"count_if(status = '{STATUS_FAIL}' AND is_latest = 1)"))
+    assert got == {r.brand: r[1:] for r in fails.collect()}
+
+    got = {r.region: r.complaints for r in metrics.kpi_completion(qa, ("region",), months).collect()}
+    assert got == {r.region: r["count"] for r in qa.filter(f"complaint_date {days}").groupBy("region").count().collect()}
+
+    lots = reports.qc_lot_criteria_pivot(qc).filter(f"first_inspection_date {days}")
+    got = {r.inspection_month: r.t1_fail for r in metrics.kpi_criteria_totals(qc, ("inspection_month",), months).collect()}
+    assert got == {r[0]: r[1] for r in lots.groupBy("inspection_month").agg(F.sum("t1_fail")).collect()}
+
+
+@pytest.mark.parametrize("job", [jobs.stale_product_attributes, jobs.complaint_risk_summary])
+def test_same_result_without_broadcasts(spark, sf0001, job):
+    expected = sorted(map(str, job(spark, sf0001).collect()))
+    spark.conf.set("tintlab.broadcast.maxRows", "1")
+    try:
+        assert sorted(map(str, job(spark, sf0001).collect())) == expected
+    finally:
+        spark.conf.unset("tintlab.broadcast.maxRows")

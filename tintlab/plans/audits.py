@@ -10,16 +10,24 @@ from tintlab.operators.enrich import ref_lookup
 from tintlab.operators.joins import join_small
 from tintlab.operators.reshape import chemicals_long, criteria_long, measurements_long
 from tintlab.plans import reports
-from tintlab.schemas import DIM7, STATUS_FAIL, STATUS_PASS
+from tintlab.schemas import DIM7, RISK_NO_QC, STATUS_FAIL, STATUS_PASS
 
 
 def complaint_risk_summary(qa: DataFrame, qc: DataFrame) -> DataFrame:
-    """Monthly count of linked complaint rows and distinct complaint cases by risk flag."""
-    linked = reports.qa_qc_linked(qa, qc).select("complaint_date", "qa_case_id", "risk_flag")
+    """Monthly count of linked complaint rows and distinct complaint cases by risk flag.
+
+    Inspections are first counted per lot and risk flag, so a complaint meets at
+    most three rows of its lot, however many rounds that has.
+    """
+    lot = ["product_code", "lot"]
+    named = F.col("product_code").isNotNull() & F.col("lot").isNotNull()
+    flag = reports.risk_flag(F.col("status"), F.lit(True)).alias("_flag")
+    rounds = qc.filter(named).groupBy(*lot, flag).agg(F.count(F.lit(1)).alias("_rounds"))
+    complaints = qa.filter(named).select(*lot, "case_id", month_start("complaint_date").alias("complaint_month"))
     return (
-        linked.withColumn("complaint_month", month_start("complaint_date"))
-        .groupBy("complaint_month", "risk_flag")
-        .agg(F.count(F.lit(1)).alias("linked_rows"), F.countDistinct("qa_case_id").alias("complaints"))
+        complaints.join(rounds, lot, "left")
+        .groupBy("complaint_month", F.coalesce("_flag", F.lit(RISK_NO_QC)).alias("risk_flag"))
+        .agg(F.sum(F.coalesce("_rounds", F.lit(1))).alias("linked_rows"), F.countDistinct("case_id").alias("complaints"))
     )
 
 
@@ -98,13 +106,15 @@ def master_duplicate_codes(product_ref: DataFrame) -> DataFrame:
 
 
 def _stale_counts(rows: DataFrame, lookup: DataFrame, name: str) -> DataFrame:
+    # A code has few versions of its attributes, so a busy code brings a few counted rows to the join.
+    versions = rows.filter("product_code IS NOT NULL").groupBy("product_code", *DIM7).agg(F.count(F.lit(1)).alias("_rows"))
     lk = lookup.select(F.col("product_code").alias("_code"), *[F.col(c).alias(f"_cur_{c}") for c in DIM7])
-    joined = join_small(rows.select("product_code", *DIM7), lk, F.col("product_code") == F.col("_code"), "inner")
+    joined = join_small(versions, lk, F.col("product_code") == F.col("_code"), "inner")
     differs = None
     for c in DIM7:
         d = ~F.col(c).eqNullSafe(F.col(f"_cur_{c}"))
         differs = d if differs is None else (differs | d)
-    return joined.filter(differs).groupBy("product_code").agg(F.count(F.lit(1)).alias(name))
+    return joined.filter(differs).groupBy("product_code").agg(F.sum("_rows").alias(name))
 
 
 def stale_product_attributes(qc: DataFrame, qa: DataFrame, product_ref: DataFrame) -> DataFrame:

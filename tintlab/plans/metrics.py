@@ -21,6 +21,11 @@ def _yield(passed: str, rounds: str):
     return (F.col(passed).cast("double") / F.col(rounds).cast("double")).alias("first_pass_yield")
 
 
+def _within(df: DataFrame, month: str, months: tuple[dt.date, dt.date] | None) -> DataFrame:
+    """Rows whose month lies in an inclusive range of month starts; all rows when there is none."""
+    return df if months is None else df.filter(F.col(month).between(*map(F.lit, months)))
+
+
 def kpi_first_pass_yield(qc: DataFrame, dims: tuple[str, ...] = ("inspection_month", "brand")) -> DataFrame:
     """Share of first-round inspections that passed, per month and brand (or any report dimensions)."""
     fpy = reports.qc_first_pass_yield(qc)
@@ -31,20 +36,26 @@ def kpi_first_pass_yield(qc: DataFrame, dims: tuple[str, ...] = ("inspection_mon
     )
 
 
-def kpi_failures(qc: DataFrame) -> DataFrame:
-    """Monthly failed inspections: every round, and only each lot's latest round."""
-    month, failed = month_start("inspection_date").alias("inspection_month"), F.count_if(F.col("status") == STATUS_FAIL)
-    none = F.lit(0).cast("bigint")
-    every = qc.groupBy(month).agg(F.count(F.lit(1)).alias("inspections"), failed.alias("failures_all"), none.alias("failures_latest"))
-    latest = latest_round_per_lot(qc).groupBy(month).agg(none.alias("inspections"), none.alias("failures_all"), failed.alias("failures_latest"))
-    # Two short lists of months; adding them up also pairs the rows without a month.
-    return every.unionByName(latest).groupBy("inspection_month").agg(*(F.sum(c).alias(c) for c in ("inspections", "failures_all", "failures_latest")))
+def kpi_failures(qc: DataFrame, dims: tuple[str, ...] = ("inspection_month",), months: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Failed inspections per month (or other dimensions): every round, and only each lot's latest round.
+
+    ``months`` limits the rows counted, not those among which the latest round is chosen.
+    """
+    failed, none = F.count_if(F.col("status") == STATUS_FAIL), F.lit(0).cast("bigint")
+
+    def grouped(rows: DataFrame):
+        return _within(rows.withColumn("inspection_month", month_start("inspection_date")), "inspection_month", months).groupBy(*dims)
+
+    every = grouped(qc).agg(F.count(F.lit(1)).alias("inspections"), failed.alias("failures_all"), none.alias("failures_latest"))
+    latest = grouped(latest_round_per_lot(qc)).agg(none.alias("inspections"), none.alias("failures_all"), failed.alias("failures_latest"))
+    # Two short lists of groups; adding them up also pairs the rows without a month.
+    return every.unionByName(latest).groupBy(*dims).agg(*(F.sum(c).alias(c) for c in ("inspections", "failures_all", "failures_latest")))
 
 
-def kpi_completion(qa: DataFrame) -> DataFrame:
-    """Monthly share of complaints with action details, corrective action and a person in charge."""
-    base = reports.qa_base(qa)
-    return base.groupBy("complaint_month").agg(
+def kpi_completion(qa: DataFrame, dims: tuple[str, ...] = ("complaint_month",), months: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Share of complaints with action details, corrective action and a person in charge, per month or other dimensions."""
+    base = _within(reports.qa_base(qa), "complaint_month", months)
+    return base.groupBy(*dims).agg(
         F.count(F.lit(1)).alias("complaints"),
         F.avg(F.col("has_action").cast("double")).alias("action_pct"),
         F.avg(F.col("has_corrective").cast("double")).alias("corrective_pct"),
@@ -52,11 +63,14 @@ def kpi_completion(qa: DataFrame) -> DataFrame:
     )
 
 
-def kpi_criteria_totals(qc: DataFrame) -> DataFrame:
-    """Per brand, failed results of each of the ten criteria summed over the lot rows."""
-    pivot = reports.qc_lot_criteria_pivot(qc)
+def kpi_criteria_totals(qc: DataFrame, dims: tuple[str, ...] = ("brand",), months: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Failed results of each of the ten criteria summed over the lot rows, per brand or other dimensions.
+
+    ``months`` selects lots by the month of their first inspection.
+    """
+    pivot = _within(reports.qc_lot_criteria_pivot(qc), "inspection_month", months)
     sums = [F.sum(f"t{i}_fail").cast("bigint").alias(f"t{i}_fail") for i in range(1, 11)]
-    return pivot.groupBy("brand").agg(F.count(F.lit(1)).alias("lots"), *sums)
+    return pivot.groupBy(*dims).agg(F.count(F.lit(1)).alias("lots"), *sums)
 
 
 def kpi_date_range(
