@@ -112,3 +112,12 @@ def test_same_result_without_broadcasts(spark, sf0001, job):
         assert sorted(map(str, job(spark, sf0001).collect())) == expected
     finally:
         spark.conf.unset("tintlab.broadcast.maxRows")
+
+
+def test_newest_commit_is_read_though_its_clock_is_behind(spark, monkeypatch):
+    store = SnapshotStore(spark, folder())
+    rows = spark.range(3).select(F.col("id").cast("string").alias("case_id"))
+    store.commit("qc_inspections", conform(rows, QC_SCHEMA))
+    monkeypatch.setattr("tintlab.sources.store.time.time_ns", lambda: 10**15)
+    store.commit("qc_inspections", conform(rows.limit(1), QC_SCHEMA))
+    assert store.read("qc_inspections").count() == 1

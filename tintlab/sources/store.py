@@ -1,6 +1,6 @@
 """Atomic table snapshots on any Hadoop-compatible file system.
 
-Every write of a table goes to a fresh version folder ``<root>/<table>/v<micros>-<id>``;
+Every write of a table goes to a fresh version folder ``<root>/<table>/v<number>-<id>``;
 nothing that a reader may be scanning is ever overwritten. Spark marks a folder
 complete by writing ``_SUCCESS`` when the write job commits, so the current
 snapshot is the newest version folder holding that marker: a reader sees the old
@@ -89,7 +89,9 @@ class SnapshotStore:
 
         The snapshot becomes current only once the whole write job has committed.
         """
-        name = f"v{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:12]}"
+        # The clock in microseconds, but always above the newest version, whose writer's clock may be ahead.
+        newest = max((int(v[1:21]) for v in self.versions(table)), default=0)
+        name = f"v{max(time.time_ns() // 1000, newest + 1):020d}-{uuid.uuid4().hex[:12]}"
         if tag:
             name = f"{name}-{tag}"
         path = f"{self.table_dir(table)}/{name}"
