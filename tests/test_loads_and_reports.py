@@ -9,12 +9,15 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tintlab import ingest as loads
 from tintlab import jobs
+from tintlab.operators import loading
 from tintlab.operators.components import connected_components
+from tintlab.operators.forms import FormValidationError
 from tintlab.operators.reshape import flag_latest_round
 from tintlab.plans import metrics, reports
 from tintlab.schemas import QC_SCHEMA, STATUS_FAIL
-from tintlab.sources.store import SnapshotStore
+from tintlab.sources.store import CommitConflict, SnapshotStore
 from tintlab.sources.tables import conform, read_form_table, read_table
 from tintlab.streaming import ingest as streams
 
@@ -114,10 +117,60 @@ def test_same_result_without_broadcasts(spark, sf0001, job):
         spark.conf.unset("tintlab.broadcast.maxRows")
 
 
-def test_newest_commit_is_read_though_its_clock_is_behind(spark, monkeypatch):
+def inspections(spark, *rows):
+    return conform(spark.createDataFrame(list(rows), "qc_unique_id string, inspection_date date, status string"), QC_SCHEMA)
+
+
+def stored(store):
+    return sorted(r[:] for r in store.read("qc_inspections").select("qc_unique_id", "status").collect())
+
+
+def test_of_two_writers_on_one_version_the_second_fails(spark):
     store = SnapshotStore(spark, folder())
-    rows = spark.range(3).select(F.col("id").cast("string").alias("case_id"))
-    store.commit("qc_inspections", conform(rows, QC_SCHEMA))
-    monkeypatch.setattr("tintlab.sources.store.time.time_ns", lambda: 10**15)
-    store.commit("qc_inspections", conform(rows.limit(1), QC_SCHEMA))
-    assert store.read("qc_inspections").count() == 1
+    first = store.commit("qc_inspections", inspections(spark, ("a", None, "x")))
+    store.append("qc_inspections", inspections(spark, ("b", None, "x")), based_on=first)
+    with pytest.raises(CommitConflict):
+        store.append("qc_inspections", inspections(spark, ("c", None, "x")), based_on=first)
+    assert stored(store) == [("a", "x"), ("b", "x")]
+    store.append("qc_inspections", inspections(spark, ("c", None, "x")))
+    assert store.versions("qc_inspections") == [1, 2, 3]
+
+
+def test_loads_write_only_the_months_they_touch(spark):
+    store, jan, feb = SnapshotStore(spark, folder()), dt.date(2024, 1, 5), dt.date(2024, 2, 5)
+
+    def folders():
+        return {r[0].rpartition("/")[0] for r in store.read("qc_inspections").select("_metadata.file_path").distinct().collect()}
+
+    store.commit("qc_inspections", inspections(spark, ("a", jan, "x"), ("b", jan, "x"), ("c", feb, "x"), ("d", None, "x")))
+    before = folders()
+    assert len(before) == 3
+    store.append("qc_inspections", inspections(spark, ("e", jan, "x")))
+    assert before < folders()
+    batch = inspections(spark, ("a", jan, "y"), ("a", feb, "y"))
+    store.rewrite(
+        "qc_inspections",
+        lambda rows: rows.filter("qc_unique_id = 'a'"),
+        lambda rows: loading.upsert_snapshot(rows, batch, "qc_unique_id"),
+    )
+    assert stored(store) == [("a", "y"), ("a", "y"), ("b", "x"), ("c", "x"), ("d", "x"), ("e", "x")]
+    assert len(before & folders()) == 2 and len(folders()) == 4
+    assert len(store.unused_folders("qc_inspections", keep=1)) == 2
+    # Nothing to change, nothing written.
+    version = store.version("qc_inspections")
+    assert store.append("qc_inspections", batch.limit(0)) == version
+    assert store.rewrite("qc_inspections", lambda rows: rows.filter("false"), lambda rows: rows) == version
+
+
+def test_load_on_existing_tables_appends_without_rewriting(spark, sf0001):
+    store = SnapshotStore(spark, folder(), {"qc_inspections": f"{sf0001}/qc_inspections.parquet", "product_ref": f"{sf0001}/product_ref.parquet"})
+    raw = read_form_table(spark, sf0001, "qc_form_batch")
+    before = store.read("qc_inspections").count()
+    r = loads.ingest_qc(store, raw, "insert_only")
+    assert r.snapshot.count() == before + r.counts["inserted"]
+    assert r.skipped.count() == r.counts["skipped"]
+    assert any(p[0].endswith("qc_inspections.parquet") for p in r.snapshot.select(F.input_file_name()).distinct().collect())
+    assert loads.ingest_qc(store, raw, "insert_only").counts["inserted"] == 0
+    with pytest.raises(FormValidationError):
+        loads.ingest_qc(store, raw.drop("lot"), "upsert")
+    assert store.versions("qc_inspections") == [1]

@@ -2,7 +2,7 @@
 
 An ingest run: check the extract's headers (stop before any work when one is
 missing), normalise and enrich the batch, report what the load will do, build
-the new snapshot for the chosen mode and commit it as a new version of the
+the changed months for the chosen mode and commit them as a new version of the
 table (:class:`~tintlab.sources.store.SnapshotStore`). The batch's load time is
 fixed once per run, so every row of a batch carries the same timestamp however
 many Spark jobs the run takes.
@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 
 from tintlab.operators import loading
 from tintlab.operators.enrich import enrich_qa, enrich_qc, missing_codes, ref_lookup
+from tintlab.operators.joins import join_small
 from tintlab.operators.forms import normalize_qa, normalize_qc, normalize_ref, ref_stats, require_headers
 from tintlab.schemas import (
+    DIM7,
     QA_EXTRACT,
-    QA_SCHEMA,
     QA_TABLE,
     QC_EXTRACT,
-    QC_SCHEMA,
     QC_TABLE,
     REF_EXTRACT,
     REF_TABLE,
@@ -50,7 +50,7 @@ class IngestResult:
     table: str
     mode: str
     snapshot: DataFrame
-    version: str | None
+    version: int | None
     counts: dict[str, int] = field(default_factory=dict)
     missing_codes: DataFrame | None = None
     skipped: DataFrame | None = None
@@ -85,6 +85,38 @@ def prepare_qa_batch(raw: DataFrame, product_ref: DataFrame, load_time: dt.datet
     return enrich_qa(stage(normalize_qa(raw, load_time, layout)), ref_lookup(product_ref))
 
 
+def _load(store: SnapshotStore, table: str, batch: DataFrame, mode: str, upsert_key: str, row_key: str, shown: list[str], tag: str | None) -> IngestResult:
+    """Load a prepared batch; everything is compared with, and committed on top of, one version of the table."""
+    based_on = store.version(table)
+    stored = store.read(table, version=based_on)
+    skipped = None
+    if mode == "upsert":
+        counts = _first_row(loading.upsert_counts(batch, stored, upsert_key))
+        keys = loading.batch_keys(batch, upsert_key)
+        version = store.rewrite(
+            table,
+            lambda rows: join_small(rows, keys, upsert_key, "left_semi"),
+            lambda rows: loading.upsert_snapshot(rows, batch, upsert_key),
+            tag,
+            based_on,
+        )
+    elif mode == "insert_only":
+        skipped = loading.rows_with_stored_key(batch, stored, row_key).select(shown)
+        c = _first_row(loading.upsert_counts(batch, stored, row_key))
+        counts = {"inserted": c["inserted"], "skipped": c["updated"]}
+        version = store.append(table, loading.rows_without_stored_key(batch, stored, row_key), tag, based_on)
+    else:
+        counts = {"removed": stored.count(), "loaded": batch.count()}
+        version = store.commit(table, batch, tag, based_on)
+    codes = missing_codes(batch, store.read(REF_TABLE)) if tag is None else None  # no one reads a micro-batch's report
+    return IngestResult(table, mode, store.read(table, version=version), version, counts, codes, skipped)
+
+
+def _check_mode(mode: str) -> None:
+    if mode not in MODES:
+        raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
+
+
 def ingest_qc(
     store: SnapshotStore,
     raw: DataFrame,
@@ -94,27 +126,9 @@ def ingest_qc(
     tag: str | None = None,
 ) -> IngestResult:
     """Load a raw QC extract into ``qc_inspections`` in the given mode."""
-    if mode not in MODES:
-        raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
-    load_time = load_time or now_utc()
-    ref = store.read(REF_TABLE)
-    batch = prepare_qc_batch(raw, ref, load_time, layout)
-    stored = store.read(QC_TABLE, QC_SCHEMA)
-    key = "qc_unique_id"
-    skipped = None
-    if mode == "upsert":
-        counts = _first_row(loading.upsert_counts(batch, stored, key))
-        new = loading.upsert_snapshot(stored, batch, key)
-    elif mode == "insert_only":
-        skipped = loading.rows_with_stored_key(batch, stored, key).select(loading.QC_SKIPPED_COLUMNS)
-        c = _first_row(loading.upsert_counts(batch, stored, key))
-        counts = {"inserted": c["inserted"], "skipped": c["updated"]}
-        new = loading.insert_only_snapshot(stored, batch, key)
-    else:
-        counts = {"removed": stored.count(), "loaded": batch.count()}
-        new = loading.reset_snapshot(batch)
-    version = store.commit(QC_TABLE, new, tag)
-    return IngestResult(QC_TABLE, mode, store.read(QC_TABLE), version, counts, missing_codes(batch, ref), skipped)
+    _check_mode(mode)
+    batch = prepare_qc_batch(raw, store.read(REF_TABLE), load_time or now_utc(), layout)
+    return _load(store, QC_TABLE, batch, mode, "qc_unique_id", "qc_unique_id", loading.QC_SKIPPED_COLUMNS, tag)
 
 
 def ingest_qa(
@@ -126,26 +140,44 @@ def ingest_qa(
     tag: str | None = None,
 ) -> IngestResult:
     """Load a raw complaint extract into ``qa_complaints`` in the given mode."""
-    if mode not in MODES:
-        raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
-    load_time = load_time or now_utc()
-    ref = store.read(REF_TABLE)
-    batch = prepare_qa_batch(raw, ref, load_time, layout)
-    stored = store.read(QA_TABLE, QA_SCHEMA)
-    skipped = None
-    if mode == "upsert":
-        counts = _first_row(loading.upsert_counts(batch, stored, "case_id"))
-        new = loading.upsert_snapshot(stored, batch, "case_id")
-    elif mode == "insert_only":
-        skipped = loading.rows_with_stored_key(batch, stored, "unique_id").select(loading.QA_SKIPPED_COLUMNS)
-        c = _first_row(loading.upsert_counts(batch, stored, "unique_id"))
-        counts = {"inserted": c["inserted"], "skipped": c["updated"]}
-        new = loading.insert_only_snapshot(stored, batch, "unique_id")
-    else:
-        counts = {"removed": stored.count(), "loaded": batch.count()}
-        new = loading.reset_snapshot(batch)
-    version = store.commit(QA_TABLE, new, tag)
-    return IngestResult(QA_TABLE, mode, store.read(QA_TABLE), version, counts, missing_codes(batch, ref), skipped)
+    _check_mode(mode)
+    batch = prepare_qa_batch(raw, store.read(REF_TABLE), load_time or now_utc(), layout)
+    return _load(store, QA_TABLE, batch, mode, "case_id", "unique_id", loading.QA_SKIPPED_COLUMNS, tag)
+
+
+def delete_rows(store: SnapshotStore, table: str, keys: DataFrame, key: str) -> DataFrame:
+    """Delete the rows whose key is among ``keys``, rewriting only the months that hold one; returns the table."""
+    version = store.rewrite(
+        table,
+        lambda rows: join_small(rows, loading.batch_keys(keys, key), key, "left_semi"),
+        lambda rows: loading.delete_by_keys(rows, keys, key),
+    )
+    return store.read(table, version=version)
+
+
+def refresh_product_attributes(store: SnapshotStore) -> None:
+    """Give stored inspections and complaints the attributes that the master now holds for their code.
+
+    Rows with an unknown or NULL code keep theirs. Only months with an outdated row are rewritten.
+    """
+    lookup = stage(ref_lookup(store.read(REF_TABLE)))
+    held = F.struct(*DIM7)
+    for table in (QC_TABLE, QA_TABLE):
+        store.rewrite(
+            table,
+            lambda rows: enrich_qa(rows.withColumn("_held", held), lookup).filter(~F.col("_held").eqNullSafe(held)),
+            lambda rows: enrich_qa(rows, lookup),
+        )
+
+
+def nightly_load(store: SnapshotStore, ref_raw: DataFrame, qc_raw: DataFrame, qa_raw: DataFrame) -> list[IngestResult]:
+    """Load the master, then inspections and complaints by upsert with the new master's attributes.
+
+    All headers are checked before anything is written. Each result carries its counts and unknown codes.
+    """
+    for raw, layout in ((ref_raw, REF_EXTRACT), (qc_raw, QC_EXTRACT), (qa_raw, QA_EXTRACT)):
+        require_headers(raw, layout)
+    return [replace_product_master(store, ref_raw), ingest_qc(store, qc_raw, "upsert"), ingest_qa(store, qa_raw, "upsert")]
 
 
 def replace_product_master(

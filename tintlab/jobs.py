@@ -207,17 +207,13 @@ def qa_upload_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def qa_delete_by_unique_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete stored complaints whose unique_id the complaint extract carries; commit and return the table."""
     store = _store(spark, tables_dir, "qa_delete")
-    new = loading.delete_by_keys(store.read(QA_TABLE), _qa_batch(spark, tables_dir), "unique_id")
-    store.commit(QA_TABLE, new)
-    return store.read(QA_TABLE)
+    return _ingest.delete_rows(store, QA_TABLE, _qa_batch(spark, tables_dir), "unique_id")
 
 
 def qc_delete_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete stored inspections whose qc_unique_id the QC extract carries; commit and return the table."""
     store = _store(spark, tables_dir, "qc_delete")
-    new = loading.delete_by_keys(store.read(QC_TABLE), _qc_batch(spark, tables_dir), "qc_unique_id")
-    store.commit(QC_TABLE, new)
-    return store.read(QC_TABLE)
+    return _ingest.delete_rows(store, QC_TABLE, _qc_batch(spark, tables_dir), "qc_unique_id")
 
 
 def clear_table(spark: SparkSession, tables_dir: str) -> DataFrame:

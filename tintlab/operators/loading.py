@@ -1,8 +1,8 @@
 """Batch-versus-table comparisons and the snapshot plans of the load modes.
 
-A load never edits the stored table in place: each mode builds the complete new
-snapshot as one plan (anti-join of the stored rows against the batch keys, plus
-the batch), which the caller writes as a new version.
+A load never edits stored files: an upsert builds the new content of the months
+it touches as one plan (anti-join of their rows against the batch keys, plus the
+batch), and insert-only loading just adds the batch rows that are new.
 
 The batch is the small side. Its distinct keys are broadcast once a count has
 shown they fit (:func:`tintlab.operators.joins.join_small`), so the stored table
@@ -76,16 +76,15 @@ def upsert_snapshot(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return delete_by_keys(stored, batch, key).unionByName(batch)
 
 
-def insert_only_snapshot(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """All stored rows, plus the batch rows whose key is not stored."""
+def rows_without_stored_key(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Batch rows (repeats kept) whose key is NULL or not stored."""
     fits = batch_keys_fit(batch, key)
-    new_rows = join_small(batch, existing_keys(batch, stored, key, fits), key, "left_anti", fits=fits)
-    return stored.unionByName(new_rows)
+    return join_small(batch, existing_keys(batch, stored, key, fits), key, "left_anti", fits=fits).select(batch.columns)
 
 
-def reset_snapshot(batch: DataFrame) -> DataFrame:
-    """The batch alone becomes the table."""
-    return batch
+def insert_only_snapshot(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """All stored rows, plus the batch rows whose key is not stored."""
+    return stored.unionByName(rows_without_stored_key(batch, stored, key))
 
 
 QC_SKIPPED_COLUMNS = ["qc_unique_id", "case_id", "product_code", "lot", "qc_number", "status"]

@@ -166,6 +166,9 @@ QA_TABLE = "qa_complaints"
 REF_TABLE = "product_ref"
 
 TABLE_SCHEMAS = {QC_TABLE: QC_SCHEMA, QA_TABLE: QA_SCHEMA, REF_TABLE: REF_SCHEMA}
+
+# The date by whose month a table's rows are stored; tables not named here are stored whole.
+MONTH_SOURCE = {QC_TABLE: "inspection_date", QA_TABLE: "complaint_date"}
 TABLE_KEYS = {QC_TABLE: "qc_unique_id", QA_TABLE: "unique_id", REF_TABLE: "product_code"}
 
 

@@ -1,99 +1,182 @@
-"""Atomic table snapshots on any Hadoop-compatible file system.
+"""Versioned tables on any Hadoop-compatible file system, written a month at a time.
 
-Every write of a table goes to a fresh version folder ``<root>/<table>/v<number>-<id>``;
-nothing that a reader may be scanning is ever overwritten. Spark marks a folder
-complete by writing ``_SUCCESS`` when the write job commits, so the current
-snapshot is the newest version folder holding that marker: a reader sees the old
-snapshot or the new one, never a mix, and a failed write leaves no visible trace.
-A version may carry a tag (for example a stream's micro-batch id) so that a
-re-run of the same commit can be recognised and skipped.
+A table is a set of folders, each with the rows that one load wrote for one month.
+A version is a small file ``<root>/<table>/versions/<number>.json`` that names the
+folders it consists of. Folders and version files never change once written, so a
+reader sees the old version or the new one, never a mix, and a load writes only
+the months it touches.
 
-Old versions are kept; expiring them is a maintenance task outside any query.
+A writer bases its work on one version and commits the next number. The version
+file is moved into place without overwriting, so of two writers that started from
+the same version one fails with :class:`CommitConflict` and can run again.
 """
 
 from __future__ import annotations
 
-import time
+import json
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tintlab.schemas import MONTH_SOURCE, TABLE_SCHEMAS
 from tintlab.sources.tables import conform
-from tintlab.schemas import TABLE_SCHEMAS
+
+_MONTH = "stored_month"
+#: Stands for the table's starting content in a version's list of folders.
+_BASE = ""
+
+
+class CommitConflict(RuntimeError):
+    """Another writer committed the version that this one wanted to write."""
 
 
 class SnapshotStore:
-    """Versioned Parquet snapshots of the warehouse tables under ``root``.
+    """Versioned tables under ``root``.
 
     ``base`` optionally names an existing Parquet dataset per table that serves as
-    the table's content until the store holds a version of its own, so a store can
-    start from existing tables without copying them.
+    its content before the first version. It is only read; later versions go on
+    naming it until a load touches its rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = dict(base or {})
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _fs(self, path: str):
-        p = self._Path(path)
+        p = self._jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self._conf), p
 
+    def _names(self, path: str) -> list[str]:
+        fs, p = self._fs(path)
+        return sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
+
     def table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def versions(self, table: str) -> list[str]:
-        """Committed version folders of a table, oldest first."""
-        fs, p = self._fs(self.table_dir(table))
-        if not fs.exists(p):
-            return []
-        names = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v") and fs.exists(self._Path(st.getPath(), "_SUCCESS")):
-                names.append(name)
-        return sorted(names)
-
-    def current_path(self, table: str) -> str | None:
-        v = self.versions(table)
-        if v:
-            return f"{self.table_dir(table)}/{v[-1]}"
-        return self.base.get(table)
+    def versions(self, table: str) -> list[int]:
+        """Numbers of the committed versions, oldest first."""
+        names = self._names(f"{self.table_dir(table)}/versions")
+        return [int(n.removesuffix(".json")) for n in names if n.endswith(".json") and n[0].isdigit()]
+
+    def version(self, table: str) -> int:
+        """The newest version's number; 0 before the first commit."""
+        return max(self.versions(table), default=0)
+
+    def _state(self, table: str, version: int) -> dict:
+        if version == 0:
+            fs, p = self._fs(self.base[table]) if table in self.base else (None, None)
+            return {"folders": [_BASE] if fs and fs.exists(p) else [], "tags": {}}
+        fs, p = self._fs(f"{self.table_dir(table)}/versions/{version:012d}.json")
+        stream = fs.open(p)
+        try:
+            return json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
 
     def has_tag(self, table: str, tag: str) -> bool:
-        return any(name.endswith(f"-{tag}") for name in self.versions(table))
-
-    def exists(self, table: str) -> bool:
-        path = self.current_path(table)
-        if path is None:
-            return False
-        fs, p = self._fs(path)
-        return bool(fs.exists(p))
-
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """The current snapshot, typed by the table schema; an empty frame when the table does not exist."""
-        schema = schema or TABLE_SCHEMAS[table]
-        if not self.exists(table):
-            return self.spark.createDataFrame([], schema)
-        if self.versions(table):
-            # Own versions are written with the table schema; an empty one has no part file to infer from.
-            return self.spark.read.schema(schema).parquet(self.current_path(table))
-        return conform(self.spark.read.parquet(self.current_path(table)), schema)
-
-    def commit(self, table: str, df: DataFrame, tag: str | None = None) -> str:
-        """Write ``df`` as the table's new snapshot and return its folder.
-
-        The snapshot becomes current only once the whole write job has committed.
+        """Whether ``tag`` is the last one committed by its writer (see :meth:`commit`)."""
+        return self._state(table, self.version(table))["tags"].get(tag.rpartition("/")[0]) == tag
+
+    def _scan(self, table: str, folders: list[str], schema: T.StructType, with_folder: bool = False) -> DataFrame:
+        path = F.col("_metadata.file_path")
+        frames = []
+        if _BASE in folders:
+            raw = self.spark.read.parquet(self.base[table])
+            frames.append(conform(raw, schema).withColumn("_folder", F.lit(_BASE)))
+        own = [f"{self.table_dir(table)}/{f}" for f in folders if f != _BASE]
+        if own:
+            rows = self.spark.read.schema(schema).parquet(*own)
+            frames.append(rows.select("*", F.regexp_extract(path, f"(data-[0-9a-f]+(/{_MONTH}=[^/]+)?)/[^/]+$", 1).alias("_folder")))
+        if not frames:
+            frames.append(self.spark.createDataFrame([], schema).withColumn("_folder", F.lit(_BASE)))
+        rows = reduce(DataFrame.unionByName, frames)
+        return rows if with_folder else rows.drop("_folder")
+
+    def read(self, table: str, schema: T.StructType | None = None, version: int | None = None) -> DataFrame:
+        """The newest (or a given) version, typed by the table schema; an empty frame when the table does not exist."""
+        version = self.version(table) if version is None else version
+        return self._scan(table, self._state(table, version)["folders"], schema or TABLE_SCHEMAS[table])
+
+    def commit(self, table: str, df: DataFrame, tag: str | None = None, based_on: int | None = None) -> int:
+        """Make ``df`` the table's whole content and return the new version's number.
+
+        ``tag`` (``<writer>/<batch>``) lets a writer recognise its last commit when it
+        runs again. ``based_on`` is the version that ``df`` was made from, the newest if not given.
+        """
+        based_on = self.version(table) if based_on is None else based_on
+        return self._publish(table, based_on, self._write(table, df), tag)
+
+    def append(self, table: str, df: DataFrame, tag: str | None = None, based_on: int | None = None) -> int:
+        """Add rows without rewriting any; no rows, no new version."""
+        based_on = self.version(table) if based_on is None else based_on
+        new = self._write(table, df)
+        return self._publish(table, based_on, self._state(table, based_on)["folders"] + new, tag) if new else based_on
+
+    def rewrite(
+        self,
+        table: str,
+        touched: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+        tag: str | None = None,
+        based_on: int | None = None,
+    ) -> int:
+        """Replace the months that hold a touched row by ``change`` of all their rows.
+
+        ``touched`` filters the stored rows, keeping their columns. Other months stay as they
+        are, so ``change`` may only alter touched rows and add new ones. Only the names
+        of the folders concerned come to the driver. Without any change there is no new version.
         """
-        # The clock in microseconds, but always above the newest version, whose writer's clock may be ahead.
-        newest = max((int(v[1:21]) for v in self.versions(table)), default=0)
-        name = f"v{max(time.time_ns() // 1000, newest + 1):020d}-{uuid.uuid4().hex[:12]}"
+        based_on = self.version(table) if based_on is None else based_on
+        folders, schema = self._state(table, based_on)["folders"], TABLE_SCHEMAS[table]
+        hit = {r[0] for r in touched(self._scan(table, folders, schema, with_folder=True)).select("_folder").distinct().collect()}
+        months = {f.partition("/")[2] for f in hit if f != _BASE}
+        old = [f for f in folders if f in hit or (f != _BASE and f.partition("/")[2] in months)]
+        new = self._write(table, change(self._scan(table, old, schema)))
+        if not old and not new:
+            return based_on
+        return self._publish(table, based_on, [f for f in folders if f not in old] + new, tag)
+
+    def unused_folders(self, table: str, keep: int = 10) -> list[str]:
+        """Folders that older versions name and the newest ``keep`` do not; once no reader uses those versions, they can be deleted."""
+        versions = self.versions(table)
+        named = [{f for v in part for f in self._state(table, v)["folders"]} for part in (versions[:-keep], versions[-keep:])]
+        return [f"{self.table_dir(table)}/{f}" for f in sorted(named[0] - named[1] - {_BASE})]
+
+    def _write(self, table: str, df: DataFrame) -> list[str]:
+        """Write rows into fresh folders, one a month where the table has a date; returns their names."""
+        name = f"data-{uuid.uuid4().hex}"
+        path, date = f"{self.table_dir(table)}/{name}", MONTH_SOURCE.get(table)
+        if date is None:
+            df.write.parquet(path)
+            return [name]
+        # Rebalancing gives each month few files and splits a month too large for one task.
+        by_month = df.withColumn(_MONTH, F.date_format(date, "yyyy-MM")).hint("rebalance", F.col(_MONTH))
+        by_month.write.partitionBy(_MONTH).parquet(path)
+        return [f"{name}/{m}" for m in self._names(path) if m.startswith(f"{_MONTH}=")]
+
+    def _publish(self, table: str, based_on: int, folders: list[str], tag: str | None) -> int:
+        tags = dict(self._state(table, based_on)["tags"])
         if tag:
-            name = f"{name}-{tag}"
-        path = f"{self.table_dir(table)}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
+            tags[tag.rpartition("/")[0]] = tag
+        target = f"{self.table_dir(table)}/versions/{based_on + 1:012d}.json"
+        fs, draft = self._fs(f"{self.table_dir(table)}/versions/draft-{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        out.write(bytearray(json.dumps({"folders": folders, "tags": tags}).encode()))
+        out.close()
+        hadoop = self._jvm.org.apache.hadoop.fs
+        no_options = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        try:
+            # Unlike FileSystem.rename, this one never replaces a file that is there.
+            hadoop.FileContext.getFileContext(fs.getUri(), self._conf).rename(draft, hadoop.Path(target), no_options)
+        except Exception as e:
+            if "FileAlreadyExists" not in str(e):
+                raise
+            raise CommitConflict(f"{table}: version {based_on + 1} was committed by another writer") from e
+        return based_on + 1

@@ -41,7 +41,7 @@ def query_id(spark: SparkSession, checkpoint_location: str) -> str:
 
 def _upsert_sink(store: SnapshotStore, table: str, checkpoint_location: str, layout: FormLayout):
     def write(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{query_id(store.spark, checkpoint_location)}-b{batch_id}"
+        tag = f"{query_id(store.spark, checkpoint_location)}/{batch_id}"
         if store.has_tag(table, tag):
             return  # replay of a micro-batch that already committed
         # The stream reads every file with the full schema, so the files' own headers are checked here.

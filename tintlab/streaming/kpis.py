@@ -77,7 +77,7 @@ def criterion_counts(rows: DataFrame) -> DataFrame:
 
 def _merge_sink(store: SnapshotStore, table: str, schema: T.StructType, keys: list[str], checkpoint_location: str):
     def write(updated: DataFrame, batch_id: int) -> None:
-        tag = f"{query_id(store.spark, checkpoint_location)}-b{batch_id}"
+        tag = f"{query_id(store.spark, checkpoint_location)}/{batch_id}"
         if store.has_tag(table, tag):
             return
         old = store.read(table, schema)
