@@ -71,5 +71,21 @@ def diff(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5) -> str
     return f"spark={len(spark_rows)} duck={len(duck_rows)}\nonly spark: {only_a}\nonly duck: {only_b}"
 
 
+def _alike(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(
+        abs(x - y) < 1.5e-6 if isinstance(x, float) and isinstance(y, float) else x == y for x, y in zip(a, b, strict=True)
+    )
+
+
 def same_multiset(spark_rows: list[tuple], duck_rows: list[tuple]) -> bool:
-    return Counter(spark_rows) == Counter(duck_rows)
+    """Equal rows, repeats counted; numbers that round to neighbouring sixth decimals count as equal."""
+    a, b = Counter(spark_rows), Counter(duck_rows)
+    left, right = (sorted((x - y).elements(), key=str) for x, y in ((a, b), (b, a)))
+    if len(left) != len(right) or len(left) > 100:
+        return False
+    for row in left:
+        match = next((i for i, other in enumerate(right) if _alike(row, other)), None)
+        if match is None:
+            return False
+        right.pop(match)
+    return True

@@ -13,13 +13,14 @@ from tintlab import ingest as loads
 from tintlab import jobs
 from tintlab.operators import loading
 from tintlab.operators.components import connected_components
-from tintlab.operators.forms import FormValidationError
+from tintlab.operators.forms import FormValidationError, normalize_qc
 from tintlab.operators.reshape import flag_latest_round
-from tintlab.plans import metrics, reports
-from tintlab.schemas import QC_SCHEMA, STATUS_FAIL
+from tintlab.plans import audits, metrics, reports
+from tintlab.schemas import DIM7, QC_SCHEMA, STATUS_FAIL
 from tintlab.sources.store import CommitConflict, SnapshotStore
 from tintlab.sources.tables import conform, read_form_table, read_table
 from tintlab.streaming import ingest as streams
+from tintlab.streaming import jobs as stream_jobs
 
 
 def folder():
@@ -82,7 +83,7 @@ def test_reports_as_views_and_their_order(spark, sf0001):
     qc, qa, ref = (read_table(spark, sf0001, t) for t in ("qc_inspections", "qa_complaints", "product_ref"))
     names = reports.register_views(qc, qa, ref)
     assert len(names) == 17
-    assert spark.sql("SELECT count(*) FROM qc_overview o JOIN product_ref USING (product_code)").first()[0] > 0
+    assert spark.sql("SELECT count(*) FROM v_qc_overview o JOIN product_ref USING (product_code)").first()[0] > 0
     fails = [r.fail_count for r in reports.qc_failure_by_criteria(qc, ordered=True).collect()]
     assert fails == sorted(fails, reverse=True)
     rows = [(r.inspection_month, r.product_code) for r in reports.qc_overview(qc, ordered=True).collect() if r.inspection_month and r.product_code]
@@ -174,3 +175,50 @@ def test_load_on_existing_tables_appends_without_rewriting(spark, sf0001):
     with pytest.raises(FormValidationError):
         loads.ingest_qc(store, raw.drop("lot"), "upsert")
     assert store.versions("qc_inspections") == [1]
+
+
+def test_refreshed_attributes_follow_the_master(spark, sf0001):
+    before = read_table(spark, sf0001, "qc_inspections")
+    store = SnapshotStore(spark, folder(), {t: f"{sf0001}/{t}.parquet" for t in ("qc_inspections", "qa_complaints", "product_ref")})
+    loads.refresh_product_attributes(store)
+    qc, qa, ref = (store.read(t) for t in ("qc_inspections", "qa_complaints", "product_ref"))
+    assert audits.stale_product_attributes(qc, qa, ref).filter("qc_stale + qa_stale > 0").count() == 0
+    assert qc.drop(*DIM7).exceptAll(before.drop(*DIM7)).count() == 0 and qc.count() == before.count()
+    unlisted = before.join(ref.select("product_code").distinct(), "product_code", "left_anti").select(before.columns)
+    assert unlisted.exceptAll(qc).count() == 0
+    versions = store.versions("qc_inspections")
+    loads.refresh_product_attributes(store)
+    assert store.versions("qc_inspections") == versions
+
+
+def test_later_extracts_correct_earlier_ones(spark, sf0001):
+    got = stream_jobs.stream_qc_form_upsert_batches(spark, sf0001).groupBy("qc_unique_id").count()
+    landed = read_form_table(spark, sf0001, "qc_form_landings")
+    last: dict[str, int] = {r.qc_unique_id: r["count"] for r in read_table(spark, sf0001, "qc_inspections").groupBy("qc_unique_id").count().collect()}
+    for (day,) in landed.select("landed_on").distinct().sort("landed_on").collect():
+        rows = normalize_qc(landed.filter(F.col("landed_on") == day).drop("landed_on"))
+        last |= {r.qc_unique_id: r["count"] for r in rows.groupBy("qc_unique_id").count().collect()}
+    assert {r.qc_unique_id: r["count"] for r in got.collect()} == last
+
+
+def test_dashboard_equals_its_kpis_and_adds_up_over_ranges(spark, sf0001):
+    qc, qa = read_table(spark, sf0001, "qc_inspections"), read_table(spark, sf0001, "qa_complaints")
+
+    def rows(first, last):
+        months = (dt.date(2024, first, 1), dt.date(2024, last, 1))
+        return {r.brand: r.asDict() for r in metrics.dashboard_kpis(qc, qa, ("brand",), months).collect()}
+
+    year, halves = rows(1, 12), (rows(1, 6), rows(7, 12))
+    for brand, r in year.items():
+        for c in ("first_rounds", "inspections", "failures_all", "failures_latest", "lots", "t2_fail", "complaints"):
+            assert r[c] == sum(h[brand][c] for h in halves if brand in h)
+    year_only = "BETWEEN DATE'2024-01-01' AND DATE'2024-12-31'"
+    assert sum(r["inspections"] for r in year.values()) == qc.filter(f"inspection_date {year_only}").count()
+    assert sum(r["complaints"] for r in year.values()) == qa.filter(f"complaint_date {year_only}").count()
+
+
+def test_nightly_scorecard_counts_the_new_tables(spark, sf0001):
+    card = jobs.nightly_load_and_scorecard(spark, sf0001)
+    loaded = jobs.ingest_qc_upsert(spark, sf0001).filter("inspection_date IS NOT NULL").count()
+    assert card.agg(F.sum("inspections")).first()[0] == loaded
+    assert card.filter("unlisted_inspections > inspections OR unlisted_complaints > complaints").count() == 0

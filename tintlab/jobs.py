@@ -15,6 +15,7 @@ return the committed snapshot. Their load time is the moment the job runs.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,8 @@ from tintlab.session import run_folder
 from tintlab.sources.store import SnapshotStore
 from tintlab.sources.tables import read_form_table, read_table, table_path
 
+_log = logging.getLogger(__name__)
+
 QC_FORM = "qc_form_batch"
 QA_FORM = "qa_form_batch"
 REF_FORM = "ref_form_batch"
@@ -437,3 +440,45 @@ def failures_by_criterion_month(spark: SparkSession, tables_dir: str) -> DataFra
 def rounds_to_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lots per month of first inspection by the round at which they first passed."""
     return audits.rounds_to_pass(_qc(spark, tables_dir))
+
+
+def adjustment_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each failed criterion passed in the next round, by the chemical used."""
+    return audits.adjustment_outcomes(_qc(spark, tables_dir))
+
+
+def out_of_control_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Laboratory readings more than three standard deviations from their product's mean."""
+    return audits.out_of_control_readings(_qc(spark, tables_dir))
+
+
+def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking each rule of the stored tables; the rows themselves are written under the checkpoint folder."""
+    return audits.data_quality_report(_qc(spark, tables_dir), _qa(spark, tables_dir))[0]
+
+
+def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All dashboard figures of 2024 per product series and brand."""
+    months = (dt.date(2024, 1, 1), dt.date(2024, 12, 1))
+    return metrics.dashboard_kpis(_qc(spark, tables_dir), _qa(spark, tables_dir), ("product_series", "brand"), months)
+
+
+def report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the tables and reports as views for SQL and list what each holds."""
+    return reports.describe_views(spark, reports.register_views(_qc(spark, tables_dir), _qa(spark, tables_dir), _ref(spark, tables_dir)))
+
+
+def refresh_product_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the product attributes of stored rows up to the master, in both tables; returns the inspections."""
+    store = _store(spark, tables_dir, "refresh_attributes")
+    _ingest.refresh_product_attributes(store)
+    return store.read(QC_TABLE)
+
+
+def nightly_load_and_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load master, inspections and complaints, log what each load did, and return the scorecard of the new tables."""
+    store = _store(spark, tables_dir, "nightly_load")
+    for r in _ingest.nightly_load(store, *(read_form_table(spark, tables_dir, f) for f in (REF_FORM, QC_FORM, QA_FORM))):
+        unknown = [] if r.missing_codes is None else [row[0] for row in r.missing_codes.sort("product_code").limit(100).collect()]
+        _log.info("%s: %s; codes missing from the master (first 100): %s", r.table, r.counts, unknown)
+    return audits.scorecard_with_unlisted_codes(store.read(QC_TABLE), store.read(QA_TABLE), store.read(REF_TABLE))

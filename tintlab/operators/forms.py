@@ -134,6 +134,16 @@ def _clean_cells(raw: DataFrame, layout: FormLayout) -> tuple[DataFrame, dict[st
     return cleaned, {col: F.col(f"_c_{col}") for _, col in mapped}
 
 
+def qc_key() -> Column:
+    """Key of an inspection row: case, date, code, lot and round."""
+    return record_key(*map(key_part, ("case_id", "inspection_date", "product_code", "lot")), key_part("qc_number", "NA"))
+
+
+def qa_key() -> Column:
+    """Key of a complaint row: case, date and store."""
+    return record_key(*map(key_part, ("case_id", "complaint_date", "store_name")))
+
+
 def normalize_qc(raw: DataFrame, load_time: dt.datetime | Column | None = None, layout: FormLayout = QC_EXTRACT) -> DataFrame:
     """Raw QC extract -> typed, keyed ``qc_inspections`` rows (product attributes still NULL).
 
@@ -157,15 +167,8 @@ def normalize_qc(raw: DataFrame, load_time: dt.datetime | Column | None = None,
             typed[f.name] = c
     typed["upload_timestamp"] = _load_time(load_time)
     stage = cleaned.select([typed[f.name].alias(f.name) for f in QC_SCHEMA.fields if f.name != "qc_unique_id"])
-    key = record_key(
-        key_part("case_id"),
-        key_part("inspection_date"),
-        key_part("product_code"),
-        key_part("lot"),
-        key_part("qc_number", "NA"),
-    )
     return stage.filter(F.col("case_id").isNotNull()).select(
-        [key.alias("qc_unique_id")] + [F.col(f.name) for f in QC_SCHEMA.fields if f.name != "qc_unique_id"]
+        [qc_key().alias("qc_unique_id")] + [F.col(f.name) for f in QC_SCHEMA.fields if f.name != "qc_unique_id"]
     )
 
 
@@ -187,9 +190,8 @@ def normalize_qa(raw: DataFrame, load_time: dt.datetime | Column | None = None,
             typed[f.name] = c
     typed["upload_timestamp"] = _load_time(load_time)
     stage = cleaned.select([typed[f.name].alias(f.name) for f in QA_SCHEMA.fields if f.name != "unique_id"])
-    key = record_key(key_part("case_id"), key_part("complaint_date"), key_part("store_name"))
     return (
-        stage.select([key.alias("unique_id")] + [F.col(f.name) for f in QA_SCHEMA.fields if f.name != "unique_id"])
+        stage.select([qa_key().alias("unique_id")] + [F.col(f.name) for f in QA_SCHEMA.fields if f.name != "unique_id"])
         .filter(F.length("unique_id") > 2)
     )
 

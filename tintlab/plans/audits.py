@@ -7,10 +7,22 @@ from pyspark.sql import functions as F
 
 from tintlab.functions.cleaning import month_start
 from tintlab.operators.enrich import ref_lookup
+from tintlab.operators.forms import qa_key, qc_key
 from tintlab.operators.joins import join_small
 from tintlab.operators.reshape import chemicals_long, criteria_long, measurements_long
 from tintlab.plans import reports
-from tintlab.schemas import DIM7, RISK_NO_QC, STATUS_FAIL, STATUS_PASS
+from tintlab.schemas import (
+    CHEMICAL_SLOTS,
+    CRITERIA_LABELS,
+    D_COLUMNS,
+    DIM7,
+    QA_TABLE,
+    QC_TABLE,
+    RISK_NO_QC,
+    STATUS_FAIL,
+    STATUS_PASS,
+)
+from tintlab.session import stage
 
 
 def complaint_risk_summary(qa: DataFrame, qc: DataFrame) -> DataFrame:
@@ -229,3 +241,138 @@ def rounds_to_pass(qc: DataFrame) -> DataFrame:
         .groupBy("first_month", "first_pass_round")
         .agg(F.count(F.lit(1)).alias("lots"), F.count_if(F.col("ever_failed")).alias("lots_with_failures"))
     )
+
+
+def adjustment_outcomes(qc: DataFrame) -> DataFrame:
+    """Per failed criterion and adjustment chemical: how often the criterion was tested again in the lot's next round, and passed.
+
+    The next round's results are first reduced to one row per round (a criterion
+    passed when all its results did), so each failed row meets at most one row.
+    Lots, chemicals and criteria are unfolded only after that join.
+    """
+    round_key = ["product_code", "lot", "qc_number"]
+    named = qc.filter(" AND ".join(f"{c} IS NOT NULL" for c in round_key))
+    following = named.groupBy("product_code", "lot", (F.col("qc_number") - 1).alias("qc_number")).agg(
+        *(F.bool_and(c).alias(f"_next_{c}") for c, _ in CRITERIA_LABELS)
+    )
+    slots = F.filter(
+        F.array(*(F.struct(F.col(c).alias("name"), F.col(q).alias("pct")) for c, q in CHEMICAL_SLOTS)),
+        lambda s: s["name"].isNotNull() & (s["name"] != ""),
+    )
+    failed = named.filter(" OR ".join(f"NOT {c}" for c, _ in CRITERIA_LABELS)).select(
+        *round_key, *(c for c, _ in CRITERIA_LABELS), slots.alias("_slots")
+    )
+    criteria = F.array(
+        *(F.struct(F.lit(label).alias("criteria_name"), F.col(c).alias("ok"), F.col(f"_next_{c}").alias("next_ok")) for c, label in CRITERIA_LABELS)
+    )
+    # A chemical in several slots counts once, with the sum of its known quantities.
+    total = "aggregate(filter(_slots, s -> s.name = n), CAST(NULL AS DOUBLE), (t, s) -> coalesce(t + s.pct, t, s.pct))"
+    chemicals = F.expr(f"transform(array_distinct(_slots.name), n -> named_struct('chemical_name', n, 'pct', {total}))")
+    cases = (
+        failed.filter(F.size("_slots") > 0)
+        .join(following, round_key, "left")
+        .select(chemicals.alias("_chemicals"), F.inline(criteria))
+        .filter("NOT ok")
+        .select("criteria_name", "next_ok", F.inline("_chemicals"))
+    )
+    return (
+        cases.groupBy("criteria_name", "chemical_name")
+        .agg(
+            F.count(F.lit(1)).alias("cases"),
+            F.count("next_ok").alias("retested"),
+            F.count_if("next_ok").alias("fixed"),
+            F.avg(F.when(F.col("next_ok"), F.col("pct"))).alias("fixed_quantity_pct"),
+        )
+        .select("criteria_name", "chemical_name", "cases", "retested", "fixed", F.try_divide("fixed", "retested").alias("fix_rate"), "fixed_quantity_pct")
+    )
+
+
+def out_of_control_readings(qc: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """Readings further than ``sigmas`` sample standard deviations from the mean of their product code and measurement.
+
+    One aggregate gives all limits of a code in one row; the readings are joined
+    with it as whole inspections and unfolded afterwards.
+    """
+    rows = qc.filter("product_code IS NOT NULL")
+
+    def finite(c: str):
+        return F.when(F.abs(F.col(c)) < float("inf"), F.col(c))  # NaN sorts above infinity
+
+    limits = rows.groupBy("product_code").agg(
+        *(
+            # Equal readings have no spread, whatever rounding leaves of it.
+            F.when(F.min(finite(c)) < F.max(finite(c)), F.struct(F.avg(finite(c)).alias("mean"), F.stddev_samp(finite(c)).alias("stddev"))).alias(f"_l_{c}")
+            for c in D_COLUMNS
+        )
+    )
+    readings = F.array(
+        *(
+            F.struct(F.lit(c).alias("measurement"), finite(c).alias("value"), F.col(f"_l_{c}.mean").alias("mean"), F.col(f"_l_{c}.stddev").alias("stddev"))
+            for c in D_COLUMNS
+        )
+    )
+    about = ["qc_unique_id", "product_code", "lot", "qc_number", "inspection_date"]
+    return (
+        join_small(rows.select(*about, *D_COLUMNS), limits, "product_code", "inner")
+        .select(*about, F.inline(readings))
+        .filter((F.abs(F.col("value") - F.col("mean")) > sigmas * F.col("stddev")) & (F.col("stddev") > 0))
+        .withColumn("deviation", (F.col("value") - F.col("mean")) / F.col("stddev"))
+    )
+
+
+def rule_violations(rows: DataFrame, table: str) -> DataFrame:
+    """The stored rows that break a rule of their table, once per broken rule: table, rule, key and the row as JSON."""
+    if table == QC_TABLE:
+        key = "qc_unique_id"
+        rules = {
+            "key_mismatch": ~F.col(key).eqNullSafe(qc_key()),
+            "month_mismatch": F.col("month") != F.month("inspection_date"),
+            "unknown_status": ~F.col("status").isin(STATUS_PASS, STATUS_FAIL),
+            "status_conflict": (F.col("status") == STATUS_PASS) & F.expr(" OR ".join(f"coalesce(NOT {c}, false)" for c, _ in CRITERIA_LABELS)),
+        }
+    else:
+        key = "unique_id"
+        rules = {"key_mismatch": ~F.col(key).eqNullSafe(qa_key()), "lot_after_complaint": F.col("lot_date") > F.col("complaint_date")}
+    broken = F.array_compact(F.array(*(F.when(cond, F.lit(name)) for name, cond in rules.items())))
+    row = [F.lit(table).alias("table_name"), F.col(key).alias("row_key"), F.to_json(F.struct(*rows.columns)).alias("row")]
+    repeated = rows.groupBy(key).count().filter("count > 1").select(key)
+    found = rows.select(F.explode(broken).alias("check_name"), *row).unionByName(
+        join_small(rows, repeated, key, "left_semi").select(F.lit("repeated_key").alias("check_name"), *row)
+    )
+    return found.select("table_name", "check_name", "row_key", "row")
+
+
+STORED_ROW_CHECKS = [
+    *((QC_TABLE, c) for c in ("repeated_key", "key_mismatch", "month_mismatch", "unknown_status", "status_conflict")),
+    *((QA_TABLE, c) for c in ("repeated_key", "key_mismatch", "lot_after_complaint")),
+]
+
+
+def data_quality_report(qc: DataFrame, qa: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Violations per table and rule (0 where there are none), and the offending rows, which are written to a side table."""
+    offending = stage(rule_violations(qc, QC_TABLE).unionByName(rule_violations(qa, QA_TABLE)), "rule-violations")
+    names = ["table_name", "check_name"]
+    checks = qc.sparkSession.createDataFrame(STORED_ROW_CHECKS, "table_name string, check_name string")
+    totals = qc.agg(F.count(F.lit(1)).alias("total_rows")).withColumn("table_name", F.lit(QC_TABLE))
+    totals = totals.unionByName(qa.agg(F.count(F.lit(1)).alias("total_rows")).withColumn("table_name", F.lit(QA_TABLE)))
+    counts = offending.groupBy(*names).agg(F.count(F.lit(1)).alias("violations"))
+    report = checks.join(totals, "table_name").join(counts, names, "left")
+    return report.select(*names, "total_rows", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")), offending
+
+
+def scorecard_with_unlisted_codes(qc: DataFrame, qa: DataFrame, product_ref: DataFrame) -> DataFrame:
+    """The monthly scorecard, with the rows of each month whose product code the master lacks.
+
+    Rows are counted per month and code before the codes are looked up.
+    """
+    codes = product_ref.select("product_code").distinct()
+
+    def unlisted(rows: DataFrame, date: str, name: str) -> DataFrame:
+        coded = rows.filter(F.col("product_code").isNotNull() & F.col(date).isNotNull())
+        counts = coded.groupBy(month_start(date).alias("month"), "product_code").agg(F.count(F.lit(1)).alias("_n"))
+        return join_small(counts, codes, "product_code", "left_anti").groupBy("month").agg(F.sum("_n").alias(name))
+
+    names = ["unlisted_inspections", "unlisted_complaints"]
+    card = monthly_quality_scorecard(qc, qa)
+    out = card.join(unlisted(qc, "inspection_date", names[0]), "month", "left").join(unlisted(qa, "complaint_date", names[1]), "month", "left")
+    return out.select(*card.columns, *(F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in names))

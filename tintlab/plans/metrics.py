@@ -7,6 +7,7 @@ into one plan: report columns that a KPI does not use are pruned away at the sca
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,11 @@ def _within(df: DataFrame, month: str, months: tuple[dt.date, dt.date] | None) -
     return df if months is None else df.filter(F.col(month).between(*map(F.lit, months)))
 
 
-def kpi_first_pass_yield(qc: DataFrame, dims: tuple[str, ...] = ("inspection_month", "brand")) -> DataFrame:
+def kpi_first_pass_yield(
+    qc: DataFrame, dims: tuple[str, ...] = ("inspection_month", "brand"), months: tuple[dt.date, dt.date] | None = None
+) -> DataFrame:
     """Share of first-round inspections that passed, per month and brand (or any report dimensions)."""
-    fpy = reports.qc_first_pass_yield(qc)
+    fpy = _within(reports.qc_first_pass_yield(qc), "inspection_month", months)
     return (
         fpy.groupBy(*dims)
         .agg(F.count(F.lit(1)).alias("first_rounds"), F.sum("is_passed").cast("bigint").alias("passed"))
@@ -73,6 +76,29 @@ def kpi_criteria_totals(qc: DataFrame, dims: tuple[str, ...] = ("brand",), month
     return pivot.groupBy(*dims).agg(F.count(F.lit(1)).alias("lots"), *sums)
 
 
+def dashboard_kpis(qc: DataFrame, qa: DataFrame, dims: tuple[str, ...], months: tuple[dt.date, dt.date]) -> DataFrame:
+    """All KPIs per combination of product attributes, over an inclusive range of month starts.
+
+    Every KPI is reduced to one row per combination; the four short lists are then
+    stacked and folded, which also pairs NULL attributes.
+    """
+    parts = [
+        kpi_first_pass_yield(qc, dims, months).drop("passed"),
+        kpi_failures(qc, dims, months),
+        kpi_criteria_totals(qc, dims, months),
+        kpi_completion(qa, dims, months),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    shares = {"first_pass_yield", "action_pct", "corrective_pct", "pic_pct"}
+    return stacked.groupBy(*dims).agg(
+        *(
+            F.max(c).alias(c) if c in shares else F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+            for c in stacked.columns
+            if c not in dims
+        )
+    )
+
+
 def kpi_date_range(
     qc: DataFrame,
     start_month: dt.date = dt.date(2024, 1, 1),

@@ -10,7 +10,9 @@ each task and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tintlab.functions.cleaning import is_filled, month_start, trim_unicode
@@ -469,11 +471,29 @@ QC_REPORTS = (
 
 
 def register_views(qc: DataFrame, qa: DataFrame, product_ref: DataFrame) -> list[str]:
-    """Register the three tables and all reports as temporary views, for ``spark.sql``; returns the view names."""
-    views = {"qc_inspections": qc, "qa_complaints": qa, "product_ref": product_ref}
-    views |= {report.__name__: report(qc) for report in QC_REPORTS}
-    views |= {report.__name__: report(qa) for report in (qa_base, qa_problem_summary)}
-    views |= {"qa_qc_linked": qa_qc_linked(qa, qc), "qc_failure_with_country": qc_failure_with_country(qc, qa)}
+    """Register the three tables and all reports (``v_`` and the report's name) as temporary views, for ``spark.sql``.
+
+    Returns the view names. Monthly failures are named ``v_qc_monthly_failure_summary``.
+    """
+    frames = {report.__name__: report(qc) for report in QC_REPORTS}
+    frames |= {report.__name__: report(qa) for report in (qa_base, qa_problem_summary)}
+    frames |= {"qa_qc_linked": qa_qc_linked(qa, qc), "qc_failure_with_country": qc_failure_with_country(qc, qa)}
+    frames["qc_monthly_failure_summary"] = frames.pop("qc_monthly_failure")
+    views = {"qc_inspections": qc, "qa_complaints": qa, "product_ref": product_ref} | {f"v_{n}": f for n, f in frames.items()}
     for name, frame in views.items():
         frame.createOrReplaceTempView(name)
     return sorted(views)
+
+
+def describe_views(spark: SparkSession, names: list[str]) -> DataFrame:
+    """One row per view: its name, its number of columns and its number of rows."""
+    views = [(n, spark.table(n)) for n in names]
+    return reduce(
+        DataFrame.unionByName,
+        (
+            v.agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(n).alias("view_name"), F.lit(len(v.columns)).cast("bigint").alias("column_count"), "row_count"
+            )
+            for n, v in views
+        ),
+    )

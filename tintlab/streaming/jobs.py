@@ -9,11 +9,12 @@ the resulting table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tintlab.schemas import QA_TABLE, QC_TABLE, REF_TABLE
 from tintlab.session import run_folder
 from tintlab.sources.store import SnapshotStore
-from tintlab.sources.tables import table_path
+from tintlab.sources.tables import read_form_table, table_path
 from tintlab.streaming import ingest, kpis
 
 
@@ -35,6 +36,21 @@ def stream_qc_form_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(QC_TABLE)
 
 
+def stream_qc_form_upsert_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert QC extracts in the order they landed, one micro-batch each; later ones correct earlier ones.
+
+    Every extract is put into the landing folder as it was and the stream picks it up
+    from its checkpoint, as a scheduled run would.
+    """
+    store, cp = _store(spark, tables_dir, "stream_qc_form_upsert_batches")
+    landing = run_folder(spark, "landing")
+    landed = read_form_table(spark, tables_dir, "qc_form_landings")
+    for (day,) in landed.select("landed_on").distinct().sort("landed_on").collect():
+        landed.filter(F.col("landed_on") == day).drop("landed_on").write.parquet(f"{landing}/{day}")
+        ingest.start_qc_form_upsert(spark, f"{landing}/*", store, cp).awaitTermination()
+    return store.read(QC_TABLE)
+
+
 def stream_qa_form_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, cp = _store(spark, tables_dir, "stream_qa_form_upsert")
     ingest.start_qa_form_upsert(spark, _landing(tables_dir, "qa_form_batch"), store, cp).awaitTermination()
