@@ -80,14 +80,15 @@ def _merge_sink(store: SnapshotStore, table: str, schema: T.StructType, keys: li
         tag = f"{query_id(store.spark, checkpoint_location)}/{batch_id}"
         if store.has_tag(table, tag):
             return
-        old = store.read(table, schema)
+        based_on = store.version(table)
+        old = store.read(table, schema, based_on)
         cond: Column | None = None
         for k in keys:
             c = old[k].eqNullSafe(updated[k])
             cond = c if cond is None else (cond & c)
         # Update mode emits the new totals of every changed group; they replace the old rows.
         kept = old.join(updated, cond, "left_anti")
-        store.commit(table, kept.unionByName(updated.select(schema.fieldNames())), tag)
+        store.commit(table, kept.unionByName(updated.select(schema.fieldNames())), tag, based_on)
 
     return write
 
