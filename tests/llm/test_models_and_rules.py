@@ -83,3 +83,22 @@ def test_counts_and_verdicts(docs_of):
         if 6 <= r.doc_id < 315:
             assert r.kept == (r.doc_id < 306)
     assert apply_quality_rules(docs_of(["a"]).filter("false")).count() == 0
+
+
+def test_junk_does_not_raise_its_own_limit(spark):
+    rng = random.Random(5)
+
+    def rows(source, n, junk):
+        for i in range(n):
+            words = rng.choices(WORDS, k=rng.randint(55, 90))
+            bad = i < n * junk
+            yield " ".join(w + "#" * bad for w in words), "en", source, bad  # symbols added for the test
+
+    def wrong(made):
+        table = spark.createDataFrame([(i, *r[:3]) for i, r in enumerate(made)], "doc_id long, text string, lang string, source string")
+        return sum(r.kept == made[r.doc_id][3] for r in apply_quality_rules(table).collect())
+
+    for n in (100, 1000):
+        assert wrong([*rows("mixed", n, 0.4)]) == 0
+        assert wrong([*rows("mixed", n, 0.4), *rows("clean", 1200, 0)]) == 0
+        assert wrong([*rows("mostly junk", n, 0.9), *rows("clean", 1200, 0)]) == 0

@@ -10,6 +10,11 @@ uses the sketch of its language, or that of the whole corpus.
 A document fails a rule when a measure lies above the upper quartile of its group
 by more than ``spread`` times the distance between the quartiles, and by more than
 a least distance that keeps groups without variation from rejecting ordinary text.
+
+Junk raises the upper quartile once it makes up a quarter of a group. So no limit
+may exceed a ceiling read from the lower half of the whole language, which junk
+reaches only when it outnumbers the other texts: a source can loosen the limits of
+its language up to there and no further.
 """
 
 from __future__ import annotations
@@ -34,6 +39,7 @@ MEASURES: dict[str, tuple[str, float]] = {
     "repeated_words": ("n_repeat_words / n_words", 0.3),
     "word_length": ("word_chars / n_words", 4.0),
 }
+BASE_FAILED = "(n_words < 50 OR 100 * n_repeat_words > 50 * n_words)"
 
 
 def _count(batches):
@@ -56,12 +62,12 @@ def base_counts(docs: DataFrame) -> DataFrame:
 
 
 def quantile_sketches(counts: DataFrame, precision: float = 0.01) -> DataFrame:
-    """Sketch of each measure per language and source: (lang, source, measure, bucket, n)."""
+    """Sketch of each measure per language and source, over the texts that pass the base rules: (lang, source, measure, bucket, n)."""
     ratio = math.log((1 + precision) / (1 - precision))
     values = ", ".join(f"'{name}', double({value})" for name, (value, _) in MEASURES.items())
     bucket = F.when(F.col("value") > 1e-6, F.ceil(F.log("value") / ratio)).otherwise(F.lit(-(2**31)).cast("long"))
     return (
-        counts.filter("n_words > 0")
+        counts.filter(f"NOT {BASE_FAILED}")
         .select("lang", "source", F.expr(f"stack({len(MEASURES)}, {values}) AS (measure, value)"))
         .groupBy("lang", "source", "measure", bucket.alias("bucket"))
         .agg(F.count(F.lit(1)).alias("n"))
@@ -74,7 +80,7 @@ def merge_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
 
 
 def _quartiles(sketches: DataFrame, keys: list[str], precision: float) -> DataFrame:
-    """Lower and upper quartile and number of values of each group and measure."""
+    """Quartiles and number of values of each group and measure."""
     group = W.Window.partitionBy(*keys, "measure")
     up_to = group.orderBy("bucket").rowsBetween(W.Window.unboundedPreceding, 0)
     ratio = (1 + precision) / (1 - precision)
@@ -84,14 +90,20 @@ def _quartiles(sketches: DataFrame, keys: list[str], precision: float) -> DataFr
         return F.min(F.when(F.col("_below") >= p * F.col("_all"), value))
 
     ranked = sketches.withColumn("_below", F.sum("n").over(up_to)).withColumn("_all", F.sum("n").over(group))
-    return ranked.groupBy(*keys, "measure").agg(quantile(0.25).alias("low"), quantile(0.75).alias("high"), F.first("_all").alias("n"))
+    quartiles = (quantile(p).alias(name) for p, name in ((0.25, "low"), (0.5, "middle"), (0.75, "high")))
+    return ranked.groupBy(*keys, "measure").agg(*quartiles, F.first("_all").alias("n"))
 
 
 def adaptive_limits(sketches: DataFrame, spread: float = 3.0, least_docs: int = 200, precision: float = 0.01) -> DataFrame:
-    """Upper limit of every measure per (lang, source), one column each, from the finest group with enough documents."""
+    """Upper limit of every measure per (lang, source), one column each, from the finest group with enough documents.
+
+    The ceiling lies above the median of the language (of the corpus, if the language
+    has too few documents) by twice the least distance, or by what the limit of a
+    symmetric distribution with the same lower half would be, if that is more.
+    """
     levels = [
         _quartiles(merge_sketches(sketches, *keys), keys, precision).selectExpr(
-            *(f"{k} AS {k}_{i}" for k in keys), f"measure AS measure_{i}", f"low AS low_{i}", f"high AS high_{i}", f"n AS n_{i}"
+            *(f"{k} AS {k}_{i}" for k in keys), f"measure AS measure_{i}", f"low AS low_{i}", f"middle AS middle_{i}", f"high AS high_{i}", f"n AS n_{i}"
         )
         for i, keys in enumerate((["lang", "source"], ["lang"], []))
     ]
@@ -99,12 +111,17 @@ def adaptive_limits(sketches: DataFrame, spread: float = 3.0, least_docs: int =
     both = fine.join(levels[1], F.col("lang").eqNullSafe(F.col("lang_1")) & (F.col("measure") == F.col("measure_1")))
     both = both.join(levels[2], F.col("measure") == F.col("measure_2"))
 
-    def level(name: str) -> Column:
-        return F.when(F.col("n_0") >= least_docs, F.col(f"{name}_0")).when(F.col("n_1") >= least_docs, F.col(f"{name}_1")).otherwise(F.col(f"{name}_2"))
+    def level(name: str, finest: int = 0) -> Column:
+        found = F.col(f"{name}_2")
+        for i in range(1, finest - 1, -1):
+            found = F.when(F.col(f"n_{i}") >= least_docs, F.col(f"{name}_{i}")).otherwise(found)
+        return found
 
-    least = F.create_map(*(F.lit(x) for name, (_, d) in MEASURES.items() for x in (name, d)))
-    limit = level("high") + F.greatest(spread * (level("high") - level("low")), least[F.col("measure")])
-    return both.withColumn("_limit", limit).groupBy("lang", "source").pivot("measure", list(MEASURES)).agg(F.first("_limit"))
+    least = F.create_map(*(F.lit(x) for name, (_, d) in MEASURES.items() for x in (name, d)))[F.col("measure")]
+    limit = level("high") + F.greatest(spread * (level("high") - level("low")), least)
+    half = level("middle", 1) - level("low", 1)
+    ceiling = level("middle", 1) + F.greatest((1 + 2 * spread) * half, 2 * least)
+    return both.withColumn("_limit", F.least(limit, ceiling)).groupBy("lang", "source").pivot("measure", list(MEASURES)).agg(F.first("_limit"))
 
 
 def apply_quality_rules(docs: DataFrame, spread: float = 3.0, least_docs: int = 200) -> DataFrame:
@@ -120,6 +137,6 @@ def apply_quality_rules(docs: DataFrame, spread: float = 3.0, least_docs: int =
         {"lang": "_lang", "source": "_source", **{m: f"limit_{m}" for m in MEASURES}}
     )
     joined = counts.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
-    failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
+    failed = F.expr(BASE_FAILED)
     within = F.expr(" AND ".join(f"coalesce({value} <= limit_{m}, true)" for m, (value, _) in MEASURES.items()))
     return joined.select("doc_id", *COUNTS[:-1], failed.alias("base_failed"), F.when(failed, False).otherwise(within).alias("kept"), *(f"limit_{m}" for m in MEASURES))
