@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tintlab.llm.decontamination import best_match, find_benchmark_items, plain_words
+from tintlab.llm.decontamination import best_match, contains_benchmark_item, find_benchmark_items, plain_words
 
 
 def plain_distance(item, words):
@@ -54,3 +54,11 @@ def test_finds_all_items_within_the_budget(spark, docs_of):
 def test_empty_tables(spark, docs_of):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark_items(docs_of(["a b c"]), none).count() == 0
+
+
+def test_texts_that_share_an_id_are_all_found(spark, docs_of):
+    items = [" ".join(f"{name}{i}" for i in range(12)) for name in ("first", "second")]
+    benchmark = spark.createDataFrame([(1, t) for t in items], "item_id long, text string")
+    docs = docs_of([f"before {t} after" for t in items] + ["neither of them"])
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in find_benchmark_items(docs, benchmark).collect()) == [(0, 1, 0), (1, 1, 0)]
+    assert [r.doc_id for r in docs.filter(contains_benchmark_item(docs, benchmark)).orderBy("doc_id").collect()] == [0, 1]

@@ -55,8 +55,8 @@ class ItemFinder:
     def __init__(self, items: list[tuple[int, str]], max_error: float, min_words: int):
         import ahocorasick
 
-        self.items, self.budget, pieces = {}, {}, defaultdict(list)
-        for key, text in items:
+        self.ids, self.items, self.budget, pieces = [i for i, _ in items], {}, {}, defaultdict(list)
+        for key, (_, text) in enumerate(items):  # by position, as different texts may share an id
             words = plain_words(text)
             if len(words) < min_words:
                 continue
@@ -89,7 +89,7 @@ class ItemFinder:
                 if distance <= budget and distance < found.get(key, (budget + 1,))[0]:
                     _, back = best_match(item[::-1], around[:stop][::-1])
                     found[key] = (distance, lo + stop - back, back)
-        return [(key, *match) for key, match in found.items()]
+        return [(self.ids[key], *match) for key, match in found.items()]
 
 
 def _finder(block, max_error: float, min_words: int):
