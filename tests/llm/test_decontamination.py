@@ -62,3 +62,29 @@ def test_texts_that_share_an_id_are_all_found(spark, docs_of):
     docs = docs_of([f"before {t} after" for t in items] + ["neither of them"])
     assert sorted((r.doc_id, r.item_id, r.distance) for r in find_benchmark_items(docs, benchmark).collect()) == [(0, 1, 0), (1, 1, 0)]
     assert [r.doc_id for r in docs.filter(contains_benchmark_item(docs, benchmark)).orderBy("doc_id").collect()] == [0, 1]
+
+
+def test_short_unspaced_and_unnamed_items(spark, docs_of):
+    items = [
+        (1, "What is the capital of France?"),
+        (2, "请问世界上最高的山峰叫什么名字"),
+        (3, "เมืองหลวงของประเทศไทยคือเมืองอะไร"),
+        (4, "水的沸点？"),
+        (None, "an item without an id that is long enough to allow one edit"),
+        (5, "?!"),
+    ]
+    texts = {  # made-up copies, some with an edit
+        "He asked: what is the capital of FRANCE, again": {1},
+        "what is the old capital of France": set(),
+        "what is the capital of Frances": set(),
+        "第一题：请问世界上最高的山叫什么名字？答案在下面。": {2},
+        "คำถามเมืองหลวงของประเทศไทยคือเมืองอะไรครับ": {3},
+        "问：水的沸点，是多少": {4},
+        "问：水的冰点，是多少": set(),
+        "here an item without any id that is long enough to allow one edit": {None},
+        "?!": set(),
+    }
+    benchmark, docs = spark.createDataFrame(items, "item_id long, text string"), docs_of(list(texts))
+    found = {(r.doc_id, r.item_id) for r in find_benchmark_items(docs, benchmark).collect()}
+    assert found == {(d, i) for d, ids in enumerate(texts.values()) for i in ids}
+    assert {r.doc_id for r in docs.filter(contains_benchmark_item(docs, benchmark)).collect()} == {d for d, _ in found}

@@ -6,12 +6,14 @@ least one piece must occur unchanged, so only places around an exact piece hit a
 looked at. There the edit distance is computed with Myers' bit-parallel method,
 one machine-word operation per text word for the whole item at once.
 
-Case and ASCII punctuation are ignored. The benchmark is worked through in blocks
+Case and punctuation (ASCII and East Asian) are ignored. In scripts that put no
+spaces between words every character counts as a word. The benchmark is worked through in blocks
 of bounded size, each sent to the tasks as a whole; the documents never move.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections import defaultdict
 
@@ -21,12 +23,18 @@ from pyspark.sql import functions as F
 
 MATCH_SCHEMA = "doc_id long, item_id long, distance int, first_word int, n_words int"
 _PLAIN = bytes(32 if chr(c) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" or c < 32 else c for c in range(256))
+_EAST_ASIAN_MARKS = re.compile("[\u3001-\u3003\u3008-\u3011\u3014-\u301f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 _finders: dict[str, ItemFinder] = {}
 
 
 def plain_words(text: str | None) -> list[str]:
-    """Lower-cased words without ASCII punctuation."""
-    return (text or "").lower().encode().translate(_PLAIN).decode().split()
+    """Lower-cased words without punctuation; characters where a script does not separate words."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", _EAST_ASIAN_MARKS.sub(" ", text))
+    return text.encode().translate(_PLAIN).decode().split()
 
 
 def best_match(item: list[str], words: list[str]) -> tuple[int, int]:
@@ -52,15 +60,16 @@ def best_match(item: list[str], words: list[str]) -> tuple[int, int]:
 class ItemFinder:
     """One block of benchmark items, with an automaton that finds their pieces."""
 
-    def __init__(self, items: list[tuple[int, str]], max_error: float, min_words: int):
+    def __init__(self, items: list[tuple[int | None, str]], max_error: float, min_words: int):
         import ahocorasick
 
         self.ids, self.items, self.budget, pieces = [i for i, _ in items], {}, {}, defaultdict(list)
         for key, (_, text) in enumerate(items):  # by position, as different texts may share an id
             words = plain_words(text)
-            if len(words) < min_words:
+            if not words:
                 continue
-            self.items[key], self.budget[key] = words, (budget := int(len(words) * max_error))
+            budget = int(len(words) * max_error) if len(words) >= min_words else 0
+            self.items[key], self.budget[key] = words, budget
             cuts = [len(words) * i // (budget + 1) for i in range(budget + 2)]
             for a, b in zip(cuts, cuts[1:], strict=False):
                 pieces[" " + " ".join(words[a:b]) + " "].append((key, a, b - a))
@@ -69,7 +78,7 @@ class ItemFinder:
             self.pieces.add_word(piece, uses)
         self.pieces.make_automaton()
 
-    def find(self, text: str | None) -> list[tuple[int, int, int, int]]:
+    def find(self, text: str | None) -> list[tuple[int | None, int, int, int]]:
         """(item, distance, first word, words) of the best copy of each item in the text."""
         if not self.items:
             return []
@@ -122,11 +131,11 @@ def _search(block, max_error: float, min_words: int):
 
 def _blocks(docs: DataFrame, benchmark: DataFrame, block_items: int):
     """The usable items in broadcast blocks of about ``block_items``."""
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("item_id IS NOT NULL AND text IS NOT NULL")
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("text IS NOT NULL")
     blocks = items.count() // block_items + 1
     for i in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).collect()
-        yield docs.sparkSession.sparkContext.broadcast(sorted((r["item_id"], r["text"]) for r in rows))
+        yield docs.sparkSession.sparkContext.broadcast([(r["item_id"], r["text"]) for r in rows])
 
 
 def contains_benchmark_item(docs: DataFrame, benchmark: DataFrame, max_error: float = 0.15, min_words: int = 8, block_items: int = 2_000) -> Column:
@@ -148,9 +157,9 @@ def _contains(finder):
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_error: float = 0.15, min_words: int = 8, block_items: int = 2_000) -> DataFrame:
     """One row per document and item found in it: doc_id, item_id, distance in words, and where its closest copy lies.
 
-    Items of fewer than ``min_words`` words are no evidence and are not searched.
-    Null texts contain nothing; null item ids are skipped; repeated ids are taken
-    row by row. Other columns of both tables are ignored.
+    Items of fewer than ``min_words`` words must occur unchanged, as a phrase of whole
+    words. Null texts contain nothing; items without an id are reported with a null
+    item_id; repeated ids are taken row by row. Other columns of both tables are ignored.
     """
     texts, out = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), None
     for block in _blocks(docs, benchmark, block_items):
