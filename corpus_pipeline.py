@@ -35,14 +35,22 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates keep the document with the smallest id; rows without an id stay."""
-    classes = near_duplicate_classes(docs, size=5, percent=80)
-    others = stage(classes.filter("doc_id <> component_id").select("doc_id").distinct(), "duplicates")
-    kept = join_small(docs, others, "doc_id", "left_anti")
-    ids = docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count()
-    if ids.filter("count > 1").limit(1).count():
-        kept = kept.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(kept.filter("doc_id IS NULL"))
-    return kept
+    """Of each class of near duplicates keep the row with the smallest id, or any one if none has an id.
+
+    Where ids repeat or are missing, rows are told apart by numbers of their own, so
+    different texts under one id all stay.
+    """
+    if not docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1").limit(1).count():
+        classes = near_duplicate_classes(docs, size=5, percent=80)
+        others = stage(classes.filter("doc_id <> component_id").select("doc_id"), "duplicates")
+        return join_small(docs, others, "doc_id", "left_anti")
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text"), size=5, percent=80)
+    members = stage(classes.selectExpr("doc_id AS _row", "component_id").join(rows.select("_row", "doc_id"), "_row"), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first._row")
+    others = stage(members.select("_row").join(kept, "_row", "left_anti"), "duplicates")
+    return join_small(rows, others, "_row", "left_anti").drop("_row")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
