@@ -15,9 +15,13 @@ from tintlab.llm.quality_model import quality_score, train_quality_model
 from tintlab.llm.quality_rules import apply_quality_rules
 from tintlab.llm.sharding import assign_shards
 from tintlab.llm.substring_dedup import remove_repeated_passages
+from tintlab.llm.token_alignment import TokenAlignment
+from tintlab.session import stage
 from tintlab.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -82,3 +86,11 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of documents linked by 85 % common shingles of four words."""
     return near_duplicate_classes(read(spark, tables_dir, "documents"), size=4, percent=85)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the byte-level and the piece tokenizer cut every document: counts, a digest of the groups, and how common its links are."""
+    alignment = TokenAlignment(read(spark, tables_dir, "documents"), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = alignment.with_counts(stage(alignment.aligned().withColumn("groups", digest), "aligned"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
