@@ -11,11 +11,14 @@ from tintlab.llm.bpe import encode_documents
 from tintlab.llm.decontamination import find_benchmark_items
 from tintlab.llm.jaccard_join import near_duplicate_classes
 from tintlab.llm.line_dedup import remove_repeated_lines
+from tintlab.llm.nearest import nearest_neighbours
 from tintlab.llm.quality_model import quality_score, train_quality_model
 from tintlab.llm.quality_rules import apply_quality_rules
 from tintlab.llm.sharding import assign_shards
 from tintlab.llm.substring_dedup import remove_repeated_passages
 from tintlab.llm.token_alignment import TokenAlignment
+from tintlab.llm.vectors import usable_vectors
+from tintlab.llm.whitening import fit_whitening, whiten, whole_vectors
 from tintlab.session import stage
 from tintlab.sources.tables import table_path
 
@@ -94,3 +97,31 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     counted = alignment.with_counts(stage(alignment.aligned().withColumn("groups", digest), "aligned"))
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding on the 16 leading principal components, one row for each component.
+
+    ``deviation`` is null where it doesn't fit a long.
+    """
+    vectors = whole_vectors(read(spark, tables_dir, "embeddings"))
+    model = fit_whitening(vectors, k=16)
+    if model is None or not len(model.variance):
+        schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], schema)
+    rows = whiten(vectors, model).select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.centre.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.lit(model.explained.tolist()), F.col("at") + 1).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, searched among all."""
+    vectors = usable_vectors(read(spark, tables_dir, "embeddings")).filter(F.exists("v", lambda c: c != 0))
+    return nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 100 == 0), k=10)
