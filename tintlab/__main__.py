@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from tintlab import jobs
@@ -39,6 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--checkpoint-dir", help="work folder when spark.checkpoint.dir is not set")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tintlab").setLevel(logging.INFO)  # loads report what they did
     if args.list or not args.job:
         for name in sorted(found):
             print(name)

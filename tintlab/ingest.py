@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tintlab.operators import loading
 from tintlab.operators.enrich import enrich_qa, enrich_qc, missing_codes, ref_lookup
 from tintlab.operators.joins import join_small
-from tintlab.operators.forms import normalize_qa, normalize_qc, normalize_ref, ref_stats, require_headers
+from tintlab.operators.forms import normalize_qa, normalize_qc, normalize_ref, require_headers
 from tintlab.schemas import (
     DIM7,
     QA_EXTRACT,
@@ -60,10 +60,6 @@ def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _first_row(df: DataFrame) -> dict[str, int]:
-    return {k: int(v) for k, v in df.first().asDict().items()}
-
-
 def stage(df: DataFrame) -> DataFrame:
     """Stage a normalised form batch (see :func:`tintlab.session.stage`).
 
@@ -91,7 +87,6 @@ def _load(store: SnapshotStore, table: str, batch: DataFrame, mode: str, upsert_
     stored = store.read(table, version=based_on)
     skipped = None
     if mode == "upsert":
-        counts = _first_row(loading.upsert_counts(batch, stored, upsert_key))
         keys = loading.batch_keys(batch, upsert_key)
         version = store.rewrite(
             table,
@@ -102,14 +97,14 @@ def _load(store: SnapshotStore, table: str, batch: DataFrame, mode: str, upsert_
         )
     elif mode == "insert_only":
         skipped = loading.rows_with_stored_key(batch, stored, row_key).select(shown)
-        c = _first_row(loading.upsert_counts(batch, stored, row_key))
-        counts = {"inserted": c["inserted"], "skipped": c["updated"]}
         version = store.append(table, loading.rows_without_stored_key(batch, stored, row_key), tag, based_on)
     else:
-        counts = {"removed": stored.count(), "loaded": batch.count()}
         version = store.commit(table, batch, tag, based_on)
-    codes = missing_codes(batch, store.read(REF_TABLE)) if tag is None else None  # no one reads a micro-batch's report
-    return IngestResult(table, mode, store.read(table, version=version), version, counts, codes, skipped)
+    result = IngestResult(table, mode, store.read(table, version=version), version, skipped=skipped)
+    if tag is None:  # no one reads a micro-batch's report
+        result.counts = loading.load_counts(batch, stored, mode, upsert_key, row_key)
+        result.missing_codes = missing_codes(batch, store.read(REF_TABLE))
+    return result
 
 
 def _check_mode(mode: str) -> None:
@@ -192,18 +187,49 @@ def replace_product_master(
     """
     require_headers(raw, layout)
     batch = stage(normalize_ref(raw, load_time or now_utc(), layout))
-    counts = _first_row(ref_stats(batch))
-    version = None
-    if counts["total_rows"] > 0:
+    counts, version = master_counts(batch, store.read(REF_TABLE)), None
+    if counts["batch_rows"]:
         version = store.commit(REF_TABLE, batch)
     return IngestResult(REF_TABLE, "overwrite", store.read(REF_TABLE), version, counts)
 
 
+def master_counts(batch: DataFrame, stored: DataFrame) -> dict[str, int]:
+    """The counts of a new master (see :func:`tintlab.operators.loading.load_counts`); one without rows changes nothing."""
+    counts = loading.load_counts(batch, stored, "reset", "product_code", "product_code")
+    return counts if counts["batch_rows"] else counts | {"removed": 0, "table_rows": counts["removed"]}
+
+
+def compare_loads(
+    qc_raw: DataFrame, qa_raw: DataFrame, ref_raw: DataFrame, qc: DataFrame, qa: DataFrame, product_ref: DataFrame
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """What each way of loading the extracts would do to the tables, without loading them.
+
+    Returns one row per table and mode with its counts and all product codes that the master lacks, and for
+    inspections and complaints the rows that insert-only loading would skip. All headers are checked first.
+    """
+    for raw, layout in ((qc_raw, QC_EXTRACT), (qa_raw, QA_EXTRACT), (ref_raw, REF_EXTRACT)):
+        require_headers(raw, layout)
+    now, rows, codes, skipped = now_utc(), [], [], {}
+    loads = (
+        (QC_TABLE, stage(normalize_qc(qc_raw, now)), qc, "qc_unique_id", "qc_unique_id", loading.QC_SKIPPED_COLUMNS),
+        (QA_TABLE, stage(normalize_qa(qa_raw, now)), qa, "case_id", "unique_id", loading.QA_SKIPPED_COLUMNS),
+    )
+    for table, batch, stored, upsert_key, row_key, shown in loads:
+        rows += [{"table_name": table, "mode": m} | loading.load_counts(batch, stored, m, upsert_key, row_key) for m in MODES]
+        codes.append(missing_codes(batch, product_ref).agg(F.sort_array(F.collect_set("product_code")).alias("missing_codes")).withColumn("table_name", F.lit(table)))
+        skipped[table] = loading.rows_with_stored_key(batch, stored, row_key).select(shown)
+    rows.append({"table_name": REF_TABLE, "mode": "overwrite"} | master_counts(stage(normalize_ref(ref_raw, now)), product_ref))
+    counts = ["batch_rows", "updated", "inserted", "skipped", "removed", "table_rows"]
+    report = qc.sparkSession.createDataFrame([tuple(r.values()) for r in rows], ", ".join(["table_name string", "mode string", *(f"{c} bigint" for c in counts)]))
+    report = report.join(codes[0].unionByName(codes[1]), "table_name", "left")
+    return report.withColumn("missing_codes", F.coalesce("missing_codes", F.array().cast("array<string>"))), skipped
+
+
 def upload_report(result: IngestResult) -> DataFrame:
     """One row about a load: its counts, the product codes missing from the master (sorted) and the rows now stored."""
     codes = result.missing_codes.agg(F.sort_array(F.collect_set("product_code")).alias("missing_codes"))
     return codes.crossJoin(result.snapshot.agg(F.count(F.lit(1)).alias("snapshot_rows"))).select(  # one row each
-        *(F.lit(n).cast("bigint").alias(name) for name, n in result.counts.items()),
+        *(F.lit(result.counts[name]).cast("bigint").alias(name) for name in ("updated", "inserted")),
         F.size("missing_codes").cast("bigint").alias("missing_code_count"),
         "missing_codes",
         "snapshot_rows",

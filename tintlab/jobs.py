@@ -18,13 +18,14 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tintlab import ingest as _ingest
-from tintlab.operators import forms, loading
+from tintlab.operators import codes, forms, loading
 from tintlab.operators import reshape
 from tintlab.operators.components import linked_case_groups as _linked_case_groups
 from tintlab.operators.enrich import enrich_qa, enrich_qc, missing_codes, ref_lookup as _ref_lookup
-from tintlab.plans import audits, metrics, reports
+from tintlab.plans import audits, history, metrics, patterns, reports
 from tintlab.schemas import (
     QA_EXTRACT,
     QA_TABLE,
@@ -33,7 +34,7 @@ from tintlab.schemas import (
     REF_EXTRACT,
     REF_TABLE,
 )
-from tintlab.session import run_folder
+from tintlab.session import run_folder, stage
 from tintlab.sources.store import SnapshotStore
 from tintlab.sources.tables import read_form_table, read_table, table_path
 
@@ -77,6 +78,25 @@ def _store(spark: SparkSession, d: str, purpose: str) -> SnapshotStore:
     return SnapshotStore(spark, run_folder(spark, purpose), base=base)
 
 
+def _publish(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows that belong to a job's report, make them the view ``name`` and log where they are."""
+    path = run_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    written = rows.sparkSession.read.parquet(path)
+    written.createOrReplaceTempView(name)
+    _log.info("%s: %d rows in %s", name, written.count(), path)
+    return written
+
+
+def _report(result: _ingest.IngestResult) -> DataFrame:
+    """Log a load's counts, publish all its unknown codes and skipped rows, and return the table."""
+    _log.info("%s, %s: %s", result.table, result.mode, ", ".join(f"{name} {n}" for name, n in result.counts.items()))
+    for name, rows in (("missing_codes", result.missing_codes), ("skipped_rows", result.skipped)):
+        if rows is not None:
+            _publish(rows, f"{result.table}_{name}")
+    return result.snapshot
+
+
 # ---- form extracts -------------------------------------------------------
 
 
@@ -244,12 +264,12 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ingest_qc(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
     store = _store(spark, tables_dir, f"ingest_qc_{mode}")
-    return _ingest.ingest_qc(store, read_form_table(spark, tables_dir, QC_FORM), mode).snapshot
+    return _report(_ingest.ingest_qc(store, read_form_table(spark, tables_dir, QC_FORM), mode))
 
 
 def _ingest_qa(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
     store = _store(spark, tables_dir, f"ingest_qa_{mode}")
-    return _ingest.ingest_qa(store, read_form_table(spark, tables_dir, QA_FORM), mode).snapshot
+    return _report(_ingest.ingest_qa(store, read_form_table(spark, tables_dir, QA_FORM), mode))
 
 
 def ingest_qc_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,7 +304,21 @@ def ingest_qa_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replace_product_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, tables_dir, "replace_master")
-    return _ingest.replace_product_master(store, read_form_table(spark, tables_dir, REF_FORM)).snapshot
+    return _report(_ingest.replace_product_master(store, read_form_table(spark, tables_dir, REF_FORM)))
+
+
+def upload_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each way of loading the waiting extracts would do; the tables stay as they are.
+
+    The rows that insert-only loading would skip become the views ``qc_inspections_skipped_rows`` and
+    ``qa_complaints_skipped_rows``.
+    """
+    raw = (read_form_table(spark, tables_dir, f) for f in (QC_FORM, QA_FORM, REF_FORM))
+    report, skipped = _ingest.compare_loads(*raw, _qc(spark, tables_dir), _qa(spark, tables_dir), _ref(spark, tables_dir))
+    for table, rows in skipped.items():
+        _publish(rows, f"{table}_skipped_rows")
+    named = report.withColumn("mode", F.when(F.col("mode") == "reset", "reset_all").otherwise(F.col("mode")))
+    return named.select("table_name", "mode", "batch_rows", "updated", "inserted", "skipped", "removed", "missing_codes", "table_rows")
 
 
 # ---- reports -------------------------------------------------------------
@@ -453,8 +487,10 @@ def out_of_control_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows breaking each rule of the stored tables; the rows themselves are written under the checkpoint folder."""
-    return audits.data_quality_report(_qc(spark, tables_dir), _qa(spark, tables_dir))[0]
+    """Rows breaking each rule of the stored tables; the rows themselves become the view ``rule_violations``."""
+    report, offending = audits.data_quality_report(_qc(spark, tables_dir), _qa(spark, tables_dir))
+    offending.createOrReplaceTempView("rule_violations")
+    return report
 
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -463,6 +499,63 @@ def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.dashboard_kpis(_qc(spark, tables_dir), _qa(spark, tables_dir), ("product_series", "brand"), months)
 
 
+def attributes_at_inspection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every inspection with the product attributes that the master held on its date."""
+    return history.attributes_at_inspection(_qc(spark, tables_dir), _ref(spark, tables_dir))
+
+
+def complaints_around_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every failed inspection with the complaints about its product in the 30 days before and after."""
+    return history.complaints_around_failures(_qc(spark, tables_dir), _qa(spark, tables_dir), days=30)
+
+
+def time_to_first_complaint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long lots stay free of complaints, for lots that ever failed and lots that never did."""
+    return history.time_to_first_complaint(_qc(spark, tables_dir), _qa(spark, tables_dir))
+
+
+def open_complaint_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints without complete follow-up, with the inspection results of their lot."""
+    return history.open_complaint_worklist(_qa(spark, tables_dir), _qc(spark, tables_dir))
+
+
+def measurement_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slow shifts in a product's readings, by two-sided cumulative sums."""
+    return patterns.measurement_drift(_qc(spark, tables_dir))
+
+
+def criteria_failing_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of test criteria that fail in the same lots."""
+    return patterns.criteria_failing_together(_qc(spark, tables_dir))
+
+
+def quality_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inspection figures with subtotals for every combination of month and four product attributes."""
+    return patterns.quality_cube(_qc(spark, tables_dir))
+
+
+def round_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lots by the results of their rounds in order, such as failed, adjusted, passed."""
+    return patterns.round_paths(_qc(spark, tables_dir))
+
+
+def distinct_lots_by_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct lots inspected in every range of months, estimated from stored monthly sketches."""
+    return patterns.distinct_lots_by_range(stage(patterns.monthly_lot_sketches(_qc(spark, tables_dir)), "lot-sketches"))
+
+
+def suggest_product_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For product codes in the waiting extracts that the master lacks, the most similar ones that it holds."""
+    qc, qa, ref = _qc_batch(spark, tables_dir), _qa_batch(spark, tables_dir), _ref(spark, tables_dir)
+    unknown = stage(missing_codes(qc.select("product_code").union(qa.select("product_code")), ref), "unknown-codes")
+    return codes.suggest_codes(unknown, ref, qc, qa)
+
+
+def master_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the waiting master extract would add, remove or change, and the stored rows concerned."""
+    return audits.master_change_impact(_ref_batch(spark, tables_dir), _ref(spark, tables_dir), _qc(spark, tables_dir), _qa(spark, tables_dir))
+
+
 def report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the tables and reports as views for SQL and list what each holds."""
     return reports.describe_views(spark, reports.register_views(_qc(spark, tables_dir), _qa(spark, tables_dir), _ref(spark, tables_dir)))
@@ -476,9 +569,8 @@ def refresh_product_attributes(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def nightly_load_and_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load master, inspections and complaints, log what each load did, and return the scorecard of the new tables."""
+    """Load master, inspections and complaints, report what each load did, and return the scorecard of the new tables."""
     store = _store(spark, tables_dir, "nightly_load")
     for r in _ingest.nightly_load(store, *(read_form_table(spark, tables_dir, f) for f in (REF_FORM, QC_FORM, QA_FORM))):
-        unknown = [] if r.missing_codes is None else [row[0] for row in r.missing_codes.sort("product_code").limit(100).collect()]
-        _log.info("%s: %s; codes missing from the master (first 100): %s", r.table, r.counts, unknown)
+        _report(r)
     return audits.scorecard_with_unlisted_codes(store.read(QC_TABLE), store.read(QA_TABLE), store.read(REF_TABLE))

@@ -66,6 +66,23 @@ def upsert_counts(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     )
 
 
+def load_counts(batch: DataFrame, stored: DataFrame, mode: str, upsert_key: str, row_key: str) -> dict[str, int]:
+    """What a load does to a table, in rows: the batch's, those updated, inserted and skipped, stored ones removed, and the table's afterwards."""
+    n, before = batch.count(), stored.count()
+    updated = skipped = removed = 0
+    if mode == "upsert":
+        updated = rows_with_stored_key(batch.select(upsert_key), stored, upsert_key).count()
+        removed = join_small(stored.select(upsert_key), batch_keys(batch, upsert_key), upsert_key, "left_semi").count()
+    elif mode == "insert_only":
+        skipped = rows_with_stored_key(batch.select(row_key), stored, row_key).count()
+    else:
+        removed = before
+    return {
+        "batch_rows": n, "updated": updated, "inserted": n - updated - skipped, "skipped": skipped,
+        "removed": removed, "table_rows": before - removed + n - skipped,
+    }
+
+
 def delete_by_keys(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Stored rows whose key matches no value of ``keys`` (NULL stored keys never match, so they stay)."""
     return join_small(stored, batch_keys(keys, key), key, "left_anti")

@@ -376,3 +376,22 @@ def scorecard_with_unlisted_codes(qc: DataFrame, qa: DataFrame, product_ref: Dat
     card = monthly_quality_scorecard(qc, qa)
     out = card.join(unlisted(qc, "inspection_date", names[0]), "month", "left").join(unlisted(qa, "complaint_date", names[1]), "month", "left")
     return out.select(*card.columns, *(F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in names))
+
+
+def master_change_impact(new: DataFrame, product_ref: DataFrame, qc: DataFrame, qa: DataFrame) -> DataFrame:
+    """Codes that a new master adds, removes or changes, with the stored rows that use them.
+
+    An attribute has changed if the set of its values over all rows of the code differs, NULL included.
+    A new master without rows would not be loaded, so it changes nothing.
+    """
+    rows = new.select("product_code", *DIM7, F.lit(True).alias("new")).unionByName(product_ref.select("product_code", *DIM7, F.lit(False).alias("new")))
+    sets = [F.sort_array(F.collect_set(F.when(side, F.struct(c)))).alias(f"{name}_{c}") for name, side in (("new", F.col("new")), ("old", ~F.col("new"))) for c in DIM7]
+    codes = rows.groupBy("product_code").agg(F.bool_or("new").alias("in_new"), F.bool_or(~F.col("new")).alias("in_old"), *sets)
+    both = F.col("in_new") & F.col("in_old")
+    changed = F.array_compact(F.array(*(F.when(both & (F.col(f"new_{c}") != F.col(f"old_{c}")), F.lit(c)) for c in DIM7)))
+    word = F.when(~F.col("in_old"), "added").when(~F.col("in_new"), "removed").when(F.size("changed_attributes") > 0, "changed")
+    out = codes.withColumn("changed_attributes", changed).withColumn("change", word).filter("change IS NOT NULL")
+    out = out.withColumn("new_rows", new.agg(F.count(F.lit(1))).scalar()).filter("new_rows > 0")
+    for name, table in (("qc_rows", qc), ("qa_rows", qa)):
+        out = out.join(table.groupBy("product_code").agg(F.count(F.lit(1)).alias(name)), "product_code", "left")
+    return out.select("product_code", "change", "changed_attributes", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("qc_rows", "qa_rows")))
