@@ -170,11 +170,11 @@ def qa_missing_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def qc_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forms.preview(qc_enrich(spark, tables_dir), "qc_unique_id", forms.QC_PREVIEW_COLUMNS)
+    return forms.preview(_qc_batch(spark, tables_dir), "qc_unique_id", forms.QC_PREVIEW_COLUMNS, lambda rows: enrich_qc(rows, _ref_lookup(_ref(spark, tables_dir))))
 
 
 def qa_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forms.preview(qa_enrich(spark, tables_dir), "unique_id")
+    return forms.preview(_qa_batch(spark, tables_dir), "unique_id", complete=lambda rows: enrich_qa(rows, _ref_lookup(_ref(spark, tables_dir))))
 
 
 def ref_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

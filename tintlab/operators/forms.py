@@ -8,6 +8,7 @@ input files and keeps every expression inside whole-stage codegen.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -259,11 +260,14 @@ QC_PREVIEW_COLUMNS = [
 ]
 
 
-def preview(df: DataFrame, key: str, columns: list[str] | None = None, n: int = 10) -> DataFrame:
-    """The first ``n`` rows by ``key``, restricted to the listed columns that exist.
+def preview(
+    df: DataFrame, key: str, columns: list[str] | None = None, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows, n: int = 10
+) -> DataFrame:
+    """The first ``n`` rows by ``key``, restricted to the listed columns that exist; only these rows are completed.
 
     ``orderBy`` + ``limit`` plans as a per-partition top-n followed by a merge of
     ``n`` rows per partition, so no full sort or shuffle of the batch happens.
     """
     cols = [c for c in (columns or df.columns) if c in df.columns]
-    return df.orderBy(F.col(key).asc_nulls_first()).limit(n).select(cols)
+    order = F.col(key).asc_nulls_first()
+    return complete(df.orderBy(order).limit(n)).orderBy(order).select(cols)

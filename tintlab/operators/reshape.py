@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tintlab.schemas import CHEMICAL_SLOTS, CRITERIA_LABELS, D_COLUMNS, DIM7
-from tintlab.session import stage
 
 
 def _stack(pairs: list[tuple[Column, Column]], names: tuple[str, str]) -> Column:
@@ -64,16 +63,16 @@ def latest_round_per_lot(qc: DataFrame) -> DataFrame:
 def flag_latest_round(qc: DataFrame) -> DataFrame:
     """Every row, with ``is_latest`` = 1 on exactly one latest row per (product_code, lot).
 
-    Rows get a surrogate id; the winner ids come from :func:`latest_round_per_lot`
-    (map-side reduced as above) and are joined back on the id, which is unique and
-    evenly spread, so no lot's size decides the size of a task. The numbered rows
-    are staged first: both sides of the join then see the same ids, wherever
-    ``qc`` comes from and even if a task is run again.
+    Each lot's latest row is found by a partial aggregation, rows of the same round and upload time being
+    told apart by their content, and joined back. Rows that are equal in everything are counted, and one of
+    them gets the flag. No lot is ever sorted, and nothing runs before the result is used.
     """
-    with_id = stage(qc.withColumn("_row_id", F.monotonically_increasing_id()), "latest-round")
-    winners = latest_round_per_lot(with_id).select(F.col("_row_id").alias("_win_id"))
-    return (
-        with_id.join(winners, with_id["_row_id"] == winners["_win_id"], "left")
-        .withColumn("is_latest", F.when(F.col("_win_id").isNotNull(), 1).otherwise(0))
-        .drop("_row_id", "_win_id")
-    )
+    lot, columns = ["product_code", "lot"], qc.columns
+    rank = F.struct("qc_number", "upload_timestamp", F.xxhash64(*columns)).alias("_rank")
+    latest = qc.select(*lot, rank).groupBy(*lot).agg(F.max("_rank").alias("_latest")).withColumnsRenamed({c: f"_{c}" for c in lot})
+    same_lot = F.col("product_code").eqNullSafe(F.col("_product_code")) & F.col("lot").eqNullSafe(F.col("_lot"))
+    joined = qc.select("*", rank).join(latest, same_lot, "left")
+    others = joined.filter(F.col("_rank") != F.col("_latest")).select(*columns, F.lit(0).alias("is_latest"))
+    copies = joined.filter(F.col("_rank") == F.col("_latest")).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = copies.select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_i"))
+    return others.unionByName(numbered.select(*columns, (F.col("_i") == 1).cast("int").alias("is_latest")))

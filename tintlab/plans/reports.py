@@ -321,7 +321,8 @@ def qc_max_rounds(qc: DataFrame, ordered: bool = False) -> DataFrame:
 
 def qc_monthly_failure(qc: DataFrame, ordered: bool = False) -> DataFrame:
     """Row-level inspections with a fail flag and a flag on each lot's latest round."""
-    out = flag_latest_round(qc).select(
+    used = qc.select("inspection_date", "case_id", *DIM7, "product_code", "lot", "qc_number", "status", "note", "upload_timestamp")
+    out = flag_latest_round(used).select(
         month_start("inspection_date").alias("inspection_month"),
         "inspection_date",
         "case_id",

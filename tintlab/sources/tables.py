@@ -38,15 +38,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(tables_dir, name)), TABLE_SCHEMAS[name])
 
 
-def read_form(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """A raw form extract with every column as text and every header kept exactly as written."""
+def read_form(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
+    """A raw form extract with every column as text and every header kept exactly as written.
+
+    CSV cells may hold line breaks, so one task reads a whole file. With ``multi_line=False``, for exports
+    without such cells, large files are split over many tasks.
+    """
     if fmt == "csv":
         # inferSchema off: every cell stays text; typing is an explicit later step.
         # Empty fields are read as empty strings so that the reader null tokens decide.
         return (
             spark.read.option("header", True)
             .option("inferSchema", False)
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("emptyValue", "")
             .option("nullValue", "\u0000")
             .csv(path)

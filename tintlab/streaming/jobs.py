@@ -15,7 +15,7 @@ from tintlab.schemas import QA_TABLE, QC_TABLE, REF_TABLE
 from tintlab.session import run_folder
 from tintlab.sources.store import SnapshotStore
 from tintlab.sources.tables import read_form_table, table_path
-from tintlab.streaming import ingest, kpis
+from tintlab.streaming import alerts, ingest, kpis
 
 
 def _landing(tables_dir: str, name: str) -> str:
@@ -67,3 +67,11 @@ def stream_failures_by_criterion(spark: SparkSession, tables_dir: str) -> DataFr
     store, cp = _store(spark, tables_dir, "stream_failures_by_criterion")
     kpis.start_failures_by_criterion(spark, _landing(tables_dir, QC_TABLE), store, cp).awaitTermination()
     return kpis.failures_by_criterion_table(store)
+
+
+def stream_repeat_failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lots that failed two inspection rounds in a row, alerted while the inspections stream in."""
+    root = run_folder(spark, "stream_repeat_failure_alerts")
+    source = kpis.inspection_stream(spark, _landing(tables_dir, QC_TABLE))
+    alerts.start_repeat_failure_alerts(source, f"{root}/alerts", f"{root}/checkpoint").awaitTermination()
+    return alerts.read_alerts(spark, f"{root}/alerts")
