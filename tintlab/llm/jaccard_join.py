@@ -14,7 +14,7 @@ that often in their prefixes are compared:
    their nodes are already in one class. This keeps a family of many near copies
    linear in its size.
 4. In the lists that are left, every two nodes from different classes are
-   compared, so no link is lost. Short lists give pairs of nodes. The nodes of long
+   compared, so no link is lost, but for nodes in too few such lists to be linked. Short lists give pairs of nodes. The nodes of long
    ones, such as a family of copies that differ a little too much, are cut into
    blocks of bounded size; a task counts the common shingles within two blocks by a
    matrix product and returns links only.
@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tintlab.llm.words import Words, hash_words, mix, sequence_hashes, text_slices
@@ -191,6 +191,17 @@ def _block_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return met.join(sets, "node").groupBy("pivot", "low", "high").applyInArrow(_linked_in_blocks(percent), "a long, b long")
 
 
+def _open_lists(placed: DataFrame) -> DataFrame:
+    """The rows (list, node, class, ...) of the lists that hold several classes, with each list's smallest node and size."""
+    open_lists = (
+        placed.groupBy("list")
+        .agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("node").alias("pivot"), F.count(F.lit(1)).alias("n_nodes"))
+        .filter("low < high")
+        .select("list", "pivot", "n_nodes")
+    )
+    return placed.join(open_lists, "list")
+
+
 def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node")))
 
@@ -257,13 +268,10 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80) ->
     classes = connected_components(links)
 
     placed = lists.join(classes, "node", "left").withColumn("class", F.coalesce("label", "node")).select("list", "weight", "node", "n_shingles", "class")
-    mixed = (
-        placed.groupBy("list")
-        .agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("node").alias("pivot"), F.count(F.lit(1)).alias("n_nodes"))
-        .filter("low < high")
-        .select("list", "pivot", "n_nodes")
-    )
-    open_lists = stage(placed.join(mixed, "list"), "open-lists")
+    # Linked nodes of different classes have several open lists in common, so a node with fewer has no link to find.
+    needed = F.least(F.lit(COMMON), F.ceil(F.col("n_shingles") * percent / 100))
+    met = _open_lists(placed).withColumn("met", F.sum("weight").over(Window.partitionBy("node"))).filter(F.col("met") >= needed)
+    open_lists = stage(_open_lists(stage(met.select(placed.columns), "open-lists")), "open-lists")
     short = open_lists.filter(F.col("n_nodes") <= SHORT_LIST)
     other = short.select("list", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("class").alias("class_b"))
     apart = short.join(other, "list").filter(
