@@ -16,8 +16,9 @@ that often in their prefixes are compared:
 4. In the lists that are left, every two nodes from different classes are
    compared, so no link is lost, but for nodes in too few such lists to be linked. Short lists give pairs of nodes. The nodes of long
    ones, such as a family of copies that differ a little too much, are cut into
-   blocks of bounded size; a task counts the common shingles within two blocks by a
-   matrix product and returns links only.
+   blocks of bounded size; a task counts what the nodes of two blocks have in common by
+   a matrix product. First these are their lists, which leaves the nodes with a possible
+   partner; then their whole sets, which gives the links.
 
 Shingles are 64-bit hashes; whole sets travel with 40 bits of each, which changes the
 count of common shingles of two documents with a chance of about one in a million.
@@ -38,9 +39,10 @@ from tintlab.session import stage
 _HOT = np.uint64(1 << 63)
 # Prefix shingles that two linked sets have in common at least (all of them in smaller sets).
 COMMON = 8
-# Longest list whose nodes are paired one by one, and shingles in a block of a longer one.
+# Longest list whose nodes are paired one by one, and how much a block of a longer one holds.
 SHORT_LIST = 32
-BLOCK_SHINGLES = 1 << 13
+BLOCK_SHINGLES = 1 << 16
+BLOCK_NODES = 512
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,20 +160,25 @@ def _linked(percent: int):
     return linked
 
 
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of common values of every two sets, by a matrix product over the values that several have."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = seen > 1
+    owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    common = np.zeros((len(sets), len(sets)), np.int64)
+    for lo in range(0, int(shared.sum()), 4096):
+        here = (column >= lo) & (column < lo + 4096)
+        part = np.zeros((len(sets), 4096), np.float32)
+        part[owner[here], column[here] - lo] = 1
+        common += (part @ part.T).astype(np.int64)
+    return common
+
+
 def _linked_in_blocks(percent: int):
     def linked(nodes: pa.Table) -> pa.Table:
         sets = [_unpacked(s) for s in nodes["shingles"]]
-        sizes = np.array([len(s) for s in sets])
-        owner = np.repeat(np.arange(len(sets)), sizes)
-        _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        shared = seen > 1
-        owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
-        common = np.zeros((len(sets), len(sets)), np.int64)
-        for lo in range(0, int(shared.sum()), 4096):
-            here = (column >= lo) & (column < lo + 4096)
-            part = np.zeros((len(sets), 4096), np.float32)
-            part[owner[here], column[here] - lo] = 1
-            common += (part @ part.T).astype(np.int64)
+        sizes, common = np.array([len(s) for s in sets]), _common(sets)
         node, label = nodes["node"].to_numpy(), nodes["class"].to_numpy()
         near = 100 * common >= percent * (sizes[:, None] + sizes - common)
         a, b = np.nonzero(near & (label[:, None] < label))
@@ -181,13 +188,44 @@ def _linked_in_blocks(percent: int):
     return linked
 
 
-def _block_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the classes of each pivot's members (pivot, node, n_shingles, class), one or more for every two that have any."""
-    blocks = members.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("n_blocks"))
+def _partnered(percent: int):
+    def partnered(nodes: pa.Table) -> pa.Table:
+        lists = nodes["lists"].combine_chunks()
+        common = _common(np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1]))
+        sizes, label = nodes["n_shingles"].to_numpy(), nodes["class"].to_numpy()
+        larger, smaller = np.maximum(sizes[:, None], sizes), np.minimum(sizes[:, None], sizes)
+        possible = (common >= np.minimum(COMMON, -(-percent * larger // 100))) & (100 * smaller >= percent * larger) & (label[:, None] != label)
+        return nodes.select(["pivot", "node"]).filter(pa.array(possible.any(axis=1)))
+
+    return partnered
+
+
+def _in_blocks(members: DataFrame, size: str) -> DataFrame:
+    """The members once for every block that theirs meets (pivot, low, high), with their ``size`` in shingles or lists."""
+    enough = F.ceil(F.greatest(F.sum(size) / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_NODES))
+    blocks = members.groupBy("pivot").agg(enough.alias("n_blocks"))
     own = join_small(members, blocks, "pivot", "inner").withColumn("own", F.pmod(F.xxhash64("node"), "n_blocks"))
     # Two blocks meet in one task, which also compares the nodes within each.
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1), lambda i: (i != F.col("own")) | (F.col("n_blocks") == 1))
-    met = own.withColumn("other", F.explode(others)).select("pivot", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "class")
+    met = own.withColumn("other", F.explode(others))
+    return met.select(*members.columns, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
+def _with_partner(members: DataFrame, open_lists: DataFrame, percent: int) -> DataFrame:
+    """The members that have enough lists in common with another of their pivot's members to be linked with it.
+
+    Only the numbers of each node's lists travel here, far fewer than its shingles.
+    """
+    ids = F.when(F.col("weight") == 1, F.array("list")).otherwise(F.transform(F.sequence(F.lit(1), F.lit(COMMON)), lambda i: F.xxhash64("list", i)))
+    lists = open_lists.groupBy("node").agg(F.flatten(F.collect_list(ids)).alias("lists"))
+    rows = stage(members.join(lists, "node").withColumn("n_lists", F.size("lists")), "member-lists")
+    found = _in_blocks(rows, "n_lists").groupBy("pivot", "low", "high").applyInArrow(_partnered(percent), "pivot long, node long")
+    return members.join(found.distinct(), ["pivot", "node"], "left_semi")
+
+
+def _block_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the classes of each pivot's members (pivot, node, n_shingles, class), one or more for every two that have any."""
+    met = _in_blocks(members, "n_shingles").select("pivot", "low", "high", "node", "class")
     return met.join(sets, "node").groupBy("pivot", "low", "high").applyInArrow(_linked_in_blocks(percent), "a long, b long")
 
 
@@ -279,7 +317,8 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80) ->
     )
     # Two nodes that meet in no long list have all their common lists here.
     rest = stage(met_often(apart.withColumnRenamed("node", "a"), "n_shingles", "n_b").join(first_pairs, ["a", "b"], "left_anti"), "pairs")
-    members = stage(open_lists.filter(F.col("n_nodes") > SHORT_LIST).select("pivot", "node", "n_shingles", "class").distinct(), "members")
+    long = open_lists.filter(F.col("n_nodes") > SHORT_LIST).select("pivot", "node", "n_shingles", "class").distinct()
+    members = stage(_with_partner(long, open_lists, percent), "members")
     sets = _sets_of(_ends(rest).union(members.select("node")), docs, size)
     more = stage(_verified(rest, sets, percent), "links").union(stage(_block_links(members, sets, percent), "links"))
     if more.limit(1).count():
