@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tintlab.llm.bpe import encode_documents
-from tintlab.llm.decontamination import contains_benchmark_item
+from tintlab.llm.decontamination import contains_benchmark_item, distinctive_items
 from tintlab.llm.jaccard_join import near_duplicate_classes
 from tintlab.llm.jobs import read, tokenizer_file
 from tintlab.llm.line_dedup import remove_repeated_lines
@@ -54,8 +54,11 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item, edits allowed for."""
-    return docs.filter(~contains_benchmark_item(docs, read(spark, sf_dir, "benchmark")))
+    """Drop the documents that contain a benchmark item, edits allowed for.
+
+    Short phrases that turn up by accident, such as "yes", cost no document. Null and empty texts stay.
+    """
+    return docs.filter(~contains_benchmark_item(docs, distinctive_items(docs, read(spark, sf_dir, "benchmark"))))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

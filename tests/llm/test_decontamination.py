@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tintlab.llm.decontamination import best_match, contains_benchmark_item, find_benchmark_items, plain_words
+from tintlab.llm.decontamination import ItemFinder, _finders_for, best_match, contains_benchmark_item, distinctive_items, find_benchmark_items, plain_words
 
 
 def plain_distance(item, words):
@@ -54,6 +54,36 @@ def test_finds_all_items_within_the_budget(spark, docs_of):
 def test_empty_tables(spark, docs_of):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark_items(docs_of(["a b c"]), none).count() == 0
+    items = none.sparkSession.createDataFrame([(1, "a b c")], "item_id long, text string")
+    assert find_benchmark_items(docs_of(["a b c"]).filter("false"), items).count() == 0
+    assert distinctive_items(docs_of(["a b c"]), none).count() == 0
+    assert distinctive_items(docs_of(["a b c"]).filter("false"), items).count() == 1
+
+
+def test_seven_words_allow_one_edit(spark, docs_of):
+    item = spark.createDataFrame([(1, "one two three four five six seven", 0)], "item_id long, text string, distance int")
+    docs = docs_of(["zero one two three 4 five six seven eight", "one two three 4 5 six seven"]).selectExpr("*", "9 AS item_id")
+    assert [(r.doc_id, r.item_id, r.distance) for r in find_benchmark_items(docs, item).collect()] == [(0, 1, 1)]
+
+
+def test_every_block_is_built_once(monkeypatch):
+    class Block:
+        value = [(1, "some words of an item")]
+
+    built = []
+    monkeypatch.setattr("tintlab.llm.decontamination.ItemFinder", lambda *a: built.append(1) or ItemFinder(*a))
+    finders = _finders_for([Block()] * 9, 0.15)
+    for _ in range(20):
+        assert len(finders()) == 9
+    assert len(built) == 9
+
+
+def test_common_phrases_are_not_distinctive(spark, docs_of):
+    texts = [f"yes it is word{i} and of the other{i}" for i in range(300)] + [None, "", "What is the capital of France? Paris"]
+    items = ["yes", "it is", "What is the capital of France?", "yes it is word1 and of the other1 and more of it", None, "?!"]
+    kept = distinctive_items(docs_of(texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert kept.columns == ["item_id", "text"]
+    assert {r.item_id for r in kept.collect()} == {2, 3}
 
 
 def test_texts_that_share_an_id_are_all_found(spark, docs_of):

@@ -8,8 +8,8 @@ import re
 import numpy as np
 
 from tintlab.llm.quality_model import FactorisationMachine, quality_score, train_quality_model
-from tintlab.llm.quality_rules import apply_quality_rules
-from tintlab.llm.sparse import with_rows
+from tintlab.llm.quality_rules import adaptive_limits, apply_quality_rules, base_counts, merge_sketches, quantile_sketches, sketch_quantiles
+from tintlab.llm.sparse import labelled_sample, with_rows
 from tintlab.llm.toxicity import expected_severity, train_severity_model
 
 WORDS = [f"word{i}" for i in range(80)]
@@ -102,3 +102,40 @@ def test_junk_does_not_raise_its_own_limit(spark):
         assert wrong([*rows("mixed", n, 0.4)]) == 0
         assert wrong([*rows("mixed", n, 0.4), *rows("clean", 1200, 0)]) == 0
         assert wrong([*rows("mostly junk", n, 0.9), *rows("clean", 1200, 0)]) == 0
+
+
+def test_sketched_quantiles_near_exact_ones(docs_of):
+    rng = random.Random(8)
+    texts = [" ".join("x" * rng.randint(1, 4 + i % 9) for _ in range(60)) + " #" * (i % 7) for i in range(500)]
+    exact = sorted(n_chars / n for n, n_chars, *_, again in map(plain_counts, texts) if 100 * again <= 50 * n)
+    sketches = merge_sketches(quantile_sketches(base_counts(docs_of(texts))), "lang")
+    got = sketch_quantiles(sketches, ["lang"]).filter("measure = 'word_length'").first()
+    assert got.n == len(exact) > 100
+    for name, p in (("middle", 0.5), ("high", 0.95), ("top", 0.99)):
+        want = exact[int(np.ceil(p * len(exact))) - 1]
+        assert abs(got[name] - want) <= 0.0101 * want
+
+
+def test_limits_follow_their_source_without_a_jump(spark):
+    rows = []
+
+    def add(source, n, repeats):
+        for i in range(n):  # distinct words, but every tenth text repeats a run of three
+            run = "again and again "
+            rows.append((len(rows), " ".join(f"w{i}x{k}" for k in range(90)) + " " + run * (repeats * (i % 10 == 0)), None, source))
+
+    add("songs", 400, 12)
+    add("prose", 400, 0)
+    for n in (199, 200):
+        add(f"songs of {n}", n, 12)
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    limits = {r.source: r.repeated_words for r in adaptive_limits(quantile_sketches(base_counts(table))).collect()}
+    assert limits["prose"] < limits["songs"]
+    assert abs(limits["songs of 199"] - limits["songs of 200"]) < 0.01
+    named = table.selectExpr("*", "1 AS kept", "2 AS n_words", "3 AS limit_word_length", "'x' AS _lang")
+    assert apply_quality_rules(named).filter("kept").count() == len(rows)
+
+
+def test_sample_is_full_when_most_labels_have_no_document(spark, docs_of):
+    labels = spark.range(5000).selectExpr("id AS doc_id", "id % 2 AS quality")
+    assert labelled_sample(docs_of(["text"] * 60), labels, "quality", 50).count() == 50

@@ -4,17 +4,18 @@ For every (language, source) the distribution of each measure is kept as a
 *quantile sketch*: counts of values in buckets whose bounds grow by a fixed ratio,
 so a quantile read from it is off by at most ``precision`` of its value. Sketches
 merge by adding counts: those of a language are the sum of its sources', and
-sketches of new data can be added to stored ones. A group with too few documents
-uses the sketch of its language, or that of the whole corpus.
-
-A document fails a rule when a measure lies above the upper quartile of its group
-by more than ``spread`` times the distance between the quartiles, and by more than
-a least distance that keeps groups without variation from rejecting ordinary text.
-
-Junk raises the upper quartile once it makes up a quarter of a group. So no limit
-may exceed a ceiling read from the lower half of the whole language, which junk
-reaches only when it outnumbers the other texts: a source can loosen the limits of
-its language up to there and no further.
+sketches of new data can be added to stored ones.
+
+A limit lies where the upper tail of its group runs out: as far above the 99 %
+quantile as twice the distance from the 95 % to the 99 % quantile. In a tail that
+falls exponentially one text in 2,500 lies higher. The limit of a source is mixed
+with that of its language, and this with that of the corpus, the more so the fewer
+texts the group has, so no number of texts makes a limit jump.
+
+Junk stretches the tail it sits in. So each limit stays within two distances from
+the median of the whole language, which junk moves only when it outnumbers the
+other texts: the nearer keeps groups without variation from rejecting ordinary
+texts, the farther keeps groups full of junk from accepting it.
 """
 
 from __future__ import annotations
@@ -32,12 +33,13 @@ from tintlab.session import stage
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
-# Measures that rise with junk, and the least distance from the upper quartile that counts as unusual.
-MEASURES: dict[str, tuple[str, float]] = {
-    "symbols_per_word": ("n_symbols / n_words", 0.1),
-    "repeated_lines": ("n_dup_lines / n_lines", 0.3),
-    "repeated_words": ("n_repeat_words / n_words", 0.3),
-    "word_length": ("word_chars / n_words", 4.0),
+# Measures that rise with junk, and how far above the language's median their limits lie at least and at most.
+# The least distances let pass one line repeated among three, and one run of three words repeated in a text of 50.
+MEASURES: dict[str, tuple[str, float, float]] = {
+    "symbols_per_word": ("n_symbols / n_words", 0.1, 0.2),
+    "repeated_lines": ("n_dup_lines / n_lines", 0.35, 0.6),
+    "repeated_words": ("n_repeat_words / n_words", 0.15, 0.6),
+    "word_length": ("word_chars / n_words", 1.0, 2.5),
 }
 BASE_FAILED = "(n_words < 50 OR 100 * n_repeat_words > 50 * n_words)"
 
@@ -64,7 +66,7 @@ def base_counts(docs: DataFrame) -> DataFrame:
 def quantile_sketches(counts: DataFrame, precision: float = 0.01) -> DataFrame:
     """Sketch of each measure per language and source, over the texts that pass the base rules: (lang, source, measure, bucket, n)."""
     ratio = math.log((1 + precision) / (1 - precision))
-    values = ", ".join(f"'{name}', double({value})" for name, (value, _) in MEASURES.items())
+    values = ", ".join(f"'{name}', double({value})" for name, (value, *_) in MEASURES.items())
     bucket = F.when(F.col("value") > 1e-6, F.ceil(F.log("value") / ratio)).otherwise(F.lit(-(2**31)).cast("long"))
     return (
         counts.filter(f"NOT {BASE_FAILED}")
@@ -79,8 +81,8 @@ def merge_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
     return sketches.groupBy(*keys, "measure", "bucket").agg(F.sum("n").alias("n"))
 
 
-def _quartiles(sketches: DataFrame, keys: list[str], precision: float) -> DataFrame:
-    """Quartiles and number of values of each group and measure."""
+def sketch_quantiles(sketches: DataFrame, keys: list[str], precision: float = 0.01) -> DataFrame:
+    """Median, 95 % and 99 % quantile and number of values of each group and measure: middle, high, top, n."""
     group = W.Window.partitionBy(*keys, "measure")
     up_to = group.orderBy("bucket").rowsBetween(W.Window.unboundedPreceding, 0)
     ratio = (1 + precision) / (1 - precision)
@@ -90,20 +92,19 @@ def _quartiles(sketches: DataFrame, keys: list[str], precision: float) -> DataFr
         return F.min(F.when(F.col("_below") >= p * F.col("_all"), value))
 
     ranked = sketches.withColumn("_below", F.sum("n").over(up_to)).withColumn("_all", F.sum("n").over(group))
-    quartiles = (quantile(p).alias(name) for p, name in ((0.25, "low"), (0.5, "middle"), (0.75, "high")))
-    return ranked.groupBy(*keys, "measure").agg(*quartiles, F.first("_all").alias("n"))
+    quantiles = (quantile(p).alias(name) for p, name in ((0.5, "middle"), (0.95, "high"), (0.99, "top")))
+    return ranked.groupBy(*keys, "measure").agg(*quantiles, F.first("_all").alias("n"))
 
 
-def adaptive_limits(sketches: DataFrame, spread: float = 3.0, least_docs: int = 200, precision: float = 0.01) -> DataFrame:
-    """Upper limit of every measure per (lang, source), one column each, from the finest group with enough documents.
+def adaptive_limits(sketches: DataFrame, spread: float = 2.0, prior_docs: int = 200, precision: float = 0.01) -> DataFrame:
+    """Upper limit of every measure per (lang, source), one column each.
 
-    The ceiling lies above the median of the language (of the corpus, if the language
-    has too few documents) by twice the least distance, or by what the limit of a
-    symmetric distribution with the same lower half would be, if that is more.
+    A group's own tail and that of the next coarser group weigh the same when it has ``prior_docs`` texts.
+    Tails are read at the upper bound of their bucket, so a group's commonest high value is never cut off by rounding.
     """
     levels = [
-        _quartiles(merge_sketches(sketches, *keys), keys, precision).selectExpr(
-            *(f"{k} AS {k}_{i}" for k in keys), f"measure AS measure_{i}", f"low AS low_{i}", f"middle AS middle_{i}", f"high AS high_{i}", f"n AS n_{i}"
+        sketch_quantiles(merge_sketches(sketches, *keys), keys, precision).selectExpr(
+            *(f"{k} AS {k}_{i}" for k in keys), f"measure AS measure_{i}", f"middle AS middle_{i}", f"(top + {spread} * (top - high)) / (1 - {precision}) AS tail_{i}", f"n AS n_{i}"
         )
         for i, keys in enumerate((["lang", "source"], ["lang"], []))
     ]
@@ -111,20 +112,21 @@ def adaptive_limits(sketches: DataFrame, spread: float = 3.0, least_docs: int =
     both = fine.join(levels[1], F.col("lang").eqNullSafe(F.col("lang_1")) & (F.col("measure") == F.col("measure_1")))
     both = both.join(levels[2], F.col("measure") == F.col("measure_2"))
 
-    def level(name: str, finest: int = 0) -> Column:
-        found = F.col(f"{name}_2")
-        for i in range(1, finest - 1, -1):
-            found = F.when(F.col(f"n_{i}") >= least_docs, F.col(f"{name}_{i}")).otherwise(found)
-        return found
+    def mixed(name: str, level: int) -> Column:
+        if level == 2:
+            return F.col(f"{name}_2")
+        own = F.col(f"n_{level}") / (F.col(f"n_{level}") + prior_docs)
+        return own * F.col(f"{name}_{level}") + (1 - own) * mixed(name, level + 1)
+
+    def distance(which: int) -> Column:
+        return F.create_map(*(F.lit(x) for name, m in MEASURES.items() for x in (name, m[which])))[F.col("measure")]
 
-    least = F.create_map(*(F.lit(x) for name, (_, d) in MEASURES.items() for x in (name, d)))[F.col("measure")]
-    limit = level("high") + F.greatest(spread * (level("high") - level("low")), least)
-    half = level("middle", 1) - level("low", 1)
-    ceiling = level("middle", 1) + F.greatest((1 + 2 * spread) * half, 2 * least)
-    return both.withColumn("_limit", F.least(limit, ceiling)).groupBy("lang", "source").pivot("measure", list(MEASURES)).agg(F.first("_limit"))
+    middle = mixed("middle", 1)
+    limit = F.least(F.greatest(mixed("tail", 0), middle + distance(1)), middle + distance(2))
+    return both.withColumn("_limit", limit).groupBy("lang", "source").pivot("measure", list(MEASURES)).agg(F.first("_limit"))
 
 
-def apply_quality_rules(docs: DataFrame, spread: float = 3.0, least_docs: int = 200) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, spread: float = 2.0, prior_docs: int = 200) -> DataFrame:
     """Counts and verdict of every document.
 
     ``base_failed``: under 50 words, or more than half of them in repeated runs of
@@ -133,10 +135,10 @@ def apply_quality_rules(docs: DataFrame, spread: float = 3.0, least_docs: int =
     own; repeated ids are judged row by row; an empty table gives no rows.
     """
     counts = stage(base_counts(docs), "quality-rules")
-    limits = adaptive_limits(quantile_sketches(counts), spread, least_docs).withColumnsRenamed(
+    limits = adaptive_limits(quantile_sketches(counts), spread, prior_docs).withColumnsRenamed(
         {"lang": "_lang", "source": "_source", **{m: f"limit_{m}" for m in MEASURES}}
     )
     joined = counts.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
     failed = F.expr(BASE_FAILED)
-    within = F.expr(" AND ".join(f"coalesce({value} <= limit_{m}, true)" for m, (value, _) in MEASURES.items()))
+    within = F.expr(" AND ".join(f"coalesce({value} <= limit_{m}, true)" for m, (value, *_) in MEASURES.items()))
     return joined.select("doc_id", *COUNTS[:-1], failed.alias("base_failed"), F.when(failed, False).otherwise(within).alias("kept"), *(f"limit_{m}" for m in MEASURES))

@@ -53,10 +53,14 @@ def with_rows(n_rows: int, row: np.ndarray, column: np.ndarray, value: np.ndarra
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` documents with a label, chosen by a hash of their id: the columns of ``docs`` and ``_label``."""
+    """At most ``max_rows`` documents with a label, chosen by a hash of their id: the columns of ``docs`` and ``_label``.
+
+    Labels of documents that ``docs`` doesn't hold take no place in the sample.
+    """
     chosen = (
         labels.select(F.col("doc_id").alias("_labelled_id"), F.col(label).cast("double").alias("_label"))
         .filter("_labelled_id IS NOT NULL AND _label IS NOT NULL")
+        .join(docs.select(F.col("doc_id").alias("_labelled_id")), "_labelled_id", "left_semi")
         .groupBy("_labelled_id").agg(F.max("_label").alias("_label"))
         .orderBy(F.xxhash64("_labelled_id"), "_labelled_id")
         .limit(max_rows)
