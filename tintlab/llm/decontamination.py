@@ -10,7 +10,7 @@ Case and punctuation (ASCII and East Asian) are ignored. In scripts that put no
 spaces between words every character counts as a word. The benchmark is cut into blocks
 of bounded size, each with a search automaton of its own that a Python worker builds
 once. All blocks are searched in one pass over the documents, which never move. A
-worker needs about 20 KB of memory for each item.
+worker holds the automata of the whole benchmark, so its memory grows with the items.
 """
 
 from __future__ import annotations
