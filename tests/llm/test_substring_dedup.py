@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from tintlab.llm.substring_dedup import remove_repeated_passages
+from pyspark.sql import functions as F
+
+from tintlab.llm.substring_dedup import id_blocks, remove_repeated_passages
 
 
 def plain(rows, window):
@@ -44,3 +46,37 @@ def test_factors_name_the_removed_words(docs_of):
     out = {r.doc_id: r for r in remove_repeated_passages(docs_of([a, b, f"new {a} {b} end"])).collect()}
     assert out[2].kept_text == "new end"
     assert sum(f.length for f in out[2].factors) == 60
+
+
+def test_factors_stand_whole_in_their_reference_block(docs_of):
+    rng = random.Random(5)
+    passages = [" ".join(rng.choice("abcdefgh") for _ in range(rng.randint(5, 40))) for _ in range(15)]
+    docs = docs_of([(i, " ".join(rng.choice(passages) for _ in range(rng.randint(0, 5)))) for i in range(120)])
+    block, n = id_blocks(docs, 1500)
+    assert n > 3
+    texts = {r.doc_id: (r.block, f" {r.text} ") for r in docs.withColumn("block", block).collect()}
+    factors = 0
+    for row in remove_repeated_passages(docs, 5, 1500).collect():
+        own, text = texts[row.doc_id]
+        for f in row.factors:
+            factors += 1
+            words = f" {' '.join(text.split()[f.start : f.start + f.length])} "
+            assert f.length >= 5 and f.reference_block <= own
+            assert any(words in t for b, t in texts.values() if b == f.reference_block)
+    assert factors > 100
+
+
+def test_blocks_are_even_in_bytes(docs_of):
+    docs = docs_of([(i, "a" * (40 if i < 3000 else 4000)) for i in range(3300)])
+    block, n = id_blocks(docs, 100_000)
+    sizes = [r.b for r in docs.groupBy(block.alias("k")).agg(F.sum(F.octet_length("text")).alias("b")).collect()]
+    assert len(sizes) == n == 14
+    assert max(sizes) < 200_000
+
+
+def test_other_columns_and_repeated_ids(spark):
+    text = " ".join(f"w{i}" for i in range(25))
+    rows = [(1, text, "x", 3), (1, text, "y", None), (None, text, None, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, block string, seeds int")
+    out = sorted((r.doc_id or 0, r.n_removed) for r in remove_repeated_passages(docs).collect())
+    assert out == [(0, 0), (1, 25), (1, 25)]

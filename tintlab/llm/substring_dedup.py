@@ -1,14 +1,17 @@
 """Removal of passages that already occur earlier in the corpus, by relative Lempel-Ziv parsing.
 
 The corpus is cut into *reference blocks*: runs of neighbouring document ids with
-a few megabytes of text each. The index of a block holds one seed, the hash of
-``window`` consecutive words, for every position of its text. A document is
-factored against every block that holds one of its seeds: at each position the
-parse takes the earliest block whose text contains the next ``window`` words and
-extends the factor for as long as the following seeds stay in that block. At a
-factor's end the words that straddle the boundary are looked up on their own, so
-a passage that continues in another block is not missed. Every factor of at
-least ``window`` words is a duplicate span.
+a few megabytes of text each. The index of a block holds each of its seeds, the
+hashes of ``window`` consecutive words, with the place where it first stands. A
+document is factored from left to right against all blocks: a factor starts at
+the first place in the corpus that holds the next ``window`` words, and grows for
+as long as the document and that reference text go on alike, word by word. So
+every factor stands in its reference block as a whole. At a factor's end the
+words that straddle the boundary are looked up on their own, so a passage that
+continues elsewhere is not missed; such factors overlap. Every factor has at
+least ``window`` words and is a duplicate span. A factor also ends where the next
+words have an earlier first place, for example after each period of a text that
+repeats itself.
 
 How the work is spread:
 
@@ -23,6 +26,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +42,15 @@ def id_blocks(docs: DataFrame, block_bytes: int) -> tuple[Column, int]:
     """A column numbering runs of neighbouring ids with about ``block_bytes`` of text each, and the number of runs.
 
     Runs follow the order of ``doc_id``; rows with one id share a run, and null ids come first.
+    Only a single id with more text makes a run much larger.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = int(total // block_bytes) + 1
-    cuts = docs.agg(F.percentile_approx("doc_id", [i / n for i in range(1, n)], max(10_000, 20 * n))).first()[0] if n > 1 else None
+    # An id counts once for every 1/256 of a block that its text fills; the hash rounds short texts up or down evenly.
+    unit = max(1, block_bytes // 256)
+    marks = ((F.octet_length("text") + F.pmod(F.xxhash64("doc_id"), F.lit(unit))) / unit).cast("int")
+    weighted = docs.select("doc_id", F.explode(F.array_repeat(F.lit(0), marks)))
+    cuts = weighted.agg(F.percentile_approx("doc_id", [i / n for i in range(1, n)], max(10_000, 20 * n))).first()[0] if n > 1 else None
     if not cuts:
         return F.lit(0), 1
     cuts = sorted(set(cuts))
@@ -57,34 +66,62 @@ def id_blocks(docs: DataFrame, block_bytes: int) -> tuple[Column, int]:
 
 
 def _in_order(block: pa.Table) -> pa.Table:
-    return block.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+    order = pc.sort_indices(block, [("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
+    return block.take(order).combine_chunks()
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second bytes and so on: bytes that are mostly zero compress well together."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpacked(column, dtype) -> list[np.ndarray]:
+    size = np.dtype(dtype).itemsize
+    return [np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1).T).view(dtype).ravel() for x in column]
+
+
+def _packed_seeds(seeds: np.ndarray) -> bytes:
+    """Rising seeds as their differences."""
+    return _packed(np.diff(seeds, prepend=np.uint64(0)))
+
+
+def _unpacked_seeds(column) -> list[np.ndarray]:
+    return [np.cumsum(x, dtype=np.uint64) for x in _unpacked(column, np.uint64)]
 
 
 def _parsed(block: pa.Table, window: int):
-    """Slices of the block's documents with their words, and the seed and validity of each position."""
+    """Slices of the block's documents with their words, and the start, seed and place in the block of each window.
+
+    Places count words, with one left out between documents, so that no two documents adjoin.
+    """
     column = block["text"].combine_chunks() if block.num_rows else pa.array([], pa.string())
     column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
+    base = 0
     for lo, hi, data, offsets in text_slices(column):
         words = hash_words(data, offsets)
         seeds = sequence_hashes(words.hashes, window)
-        ends = np.repeat(words.first[1:], np.diff(words.first))[: len(seeds)]
-        yield lo, hi, data, offsets, words, seeds, np.arange(window, len(seeds) + window) <= ends
+        starts = np.arange(len(seeds))
+        doc = np.repeat(np.arange(hi - lo), np.diff(words.first))[: len(seeds)]
+        whole = starts + window <= words.first[doc + 1]
+        yield lo, hi, data, offsets, words, starts[whole], seeds[whole], (starts + doc + base)[whole].astype(np.int32)
+        base += len(words.hashes) + hi - lo
 
 
 def _block_index(window: int, buckets: int):
-    cuts = [(i << 64) // buckets for i in range(1, buckets)]
+    cuts = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
 
     def index(block: pa.Table) -> pa.Table:
-        seeds = [s[ok] for *_, s, ok in _parsed(block, window)]
-        seeds = np.unique(np.concatenate(seeds)) if seeds else np.zeros(0, np.uint64)
-        parts = np.split(seeds, np.searchsorted(seeds, np.array(cuts, np.uint64)))
-        rows = [(b, p.tobytes()) for b, p in enumerate(parts) if len(p)]
-        number = block["block"][0].as_py()
+        slices = [(seeds, places) for *_, seeds, places in _parsed(_in_order(block), window)]
+        seeds, first = np.unique(np.concatenate([s for s, _ in slices]), return_index=True)
+        places = np.concatenate([p for _, p in slices])[first]
+        at = np.searchsorted(seeds, cuts)
+        rows = [(b, s, p) for b, (s, p) in enumerate(zip(np.split(seeds, at), np.split(places, at), strict=True)) if len(s)]
         return pa.table(
             {
-                "bucket": pa.array([b for b, _ in rows], pa.int32()),
-                "block": pa.array([number] * len(rows), pa.int32()),
-                "seeds": pa.array([p for _, p in rows], pa.binary()),
+                "bucket": pa.array([b for b, *_ in rows], pa.int32()),
+                "block": pa.array([block["block"][0].as_py()] * len(rows), pa.int32()),
+                "seeds": pa.array([_packed_seeds(s) for _, s, _ in rows], pa.binary()),
+                "places": pa.array([_packed(p) for *_, p in rows], pa.binary()),
             }
         )
 
@@ -92,64 +129,69 @@ def _block_index(window: int, buckets: int):
 
 
 def _match_blocks(bucket: pa.Table) -> pa.Table:
-    """For the seeds of one hash range: what each block shares with an earlier one, and the earliest such block."""
+    """For the seeds of one hash range: what each block shares with an earlier one, and the first block and place that hold it."""
     bucket = bucket.sort_by("block")
-    arrays = [np.frombuffer(x.as_buffer(), np.uint64) for x in bucket["seeds"]]
+    arrays = _unpacked_seeds(bucket["seeds"])
     blocks = np.repeat(bucket["block"].to_numpy(), [len(a) for a in arrays])
-    seeds = np.concatenate(arrays)
+    seeds, places = np.concatenate(arrays), np.concatenate(_unpacked(bucket["places"], np.int32))
     order = np.argsort(seeds, kind="stable")  # equal seeds stay in block order
     seeds, blocks = seeds[order], blocks[order]
     new = np.ones(len(seeds), bool)
     new[1:] = seeds[1:] != seeds[:-1]
-    source = blocks[np.maximum.accumulate(np.where(new, np.arange(len(seeds)), 0))]
-    seeds, blocks, source = seeds[~new], blocks[~new], source[~new]
-    order = np.argsort(blocks, kind="stable")
-    seeds, blocks, source = seeds[order], blocks[order], source[order].astype(np.int32)
-    to, at = np.unique(blocks, return_index=True)
+    first = np.maximum.accumulate(np.where(new, np.arange(len(seeds)), 0))[~new]
+    seeds, to, sources, places = seeds[~new], blocks[~new], blocks[first].astype(np.int32), places[order[first]]
+    order = np.argsort(to, kind="stable")
+    to, at = np.unique(to[order], return_index=True)
+
+    def parts(values: np.ndarray, pack) -> pa.Array:
+        return pa.array([pack(p) for p in np.split(values[order], at[1:])][: len(to)], pa.binary())
+
     return pa.table(
         {
             "block": pa.array(to, pa.int32()),
-            "seeds": pa.array([p.tobytes() for p in np.split(seeds, at[1:])][: len(to)], pa.binary()),
-            "sources": pa.array([p.tobytes() for p in np.split(source, at[1:])][: len(to)], pa.binary()),
+            "seeds": parts(seeds, _packed_seeds),
+            "sources": parts(sources, _packed),
+            "places": parts(places, _packed),
         }
     )
 
 
-def _first_seen(seeds: np.ndarray, known: np.ndarray, sources: np.ndarray, own: int) -> np.ndarray:
-    """For each position of a block, the earliest block that holds its seed before this position; -1 for none."""
+def _first_seen(seeds: np.ndarray, places: np.ndarray, shared: pa.Table, own: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of a block, the first block and place before it that hold its words; block -1 for none."""
     order = np.argsort(seeds, kind="stable")
     ranked = seeds[order]
     new = np.ones(len(seeds), bool)
     new[1:] = ranked[1:] != ranked[:-1]
-    found = np.where(new, -1, own)
-    if len(known):
+    source = np.where(new, -1, own)
+    place = places[order[np.maximum.accumulate(np.where(new, np.arange(len(seeds)), 0))]]
+    if shared.num_rows:
+        known = np.concatenate(_unpacked_seeds(shared["seeds"]))
+        rising = np.argsort(known)
+        known = known[rising]
         at = np.minimum(np.searchsorted(known, ranked), len(known) - 1)
-        found = np.where(known[at] == ranked, sources[at], found)
-    out = np.empty(len(seeds), np.int64)
-    out[order] = found
-    return out
+        hit = known[at] == ranked
+        source[hit] = np.concatenate(_unpacked(shared["sources"], np.int32))[rising][at[hit]]
+        place[hit] = np.concatenate(_unpacked(shared["places"], np.int32))[rising][at[hit]]
+    back = np.empty(len(seeds), np.int64)
+    back[order] = np.arange(len(seeds))
+    return source[back], place[back]
 
 
 def _factor_block(window: int):
     def factor(block: pa.Table, shared: pa.Table) -> pa.Table:
-        parts = []
-        if block.num_rows:
-            block = _in_order(block)
-            known = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x.as_buffer(), np.uint64) for x in shared["seeds"])])
-            sources = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(x.as_buffer(), np.int32) for x in shared["sources"])])
-            order = np.argsort(known)
-            slices = list(_parsed(block, window))
-            found = _first_seen(
-                np.concatenate([s[ok] for *_, s, ok in slices]), known[order], sources[order], block["block"][0].as_py()
-            )
-            at = 0
-            for lo, hi, data, offsets, words, _, ok in slices:
-                source = np.full(len(words.hashes) + 1, -1)
-                places = np.flatnonzero(ok)
-                source[places] = found[at : at + len(places)]
-                at += len(places)
-                parts.append(_cut(block.slice(lo, hi - lo), data, offsets, words, source, window))
-        return pa.concat_tables(parts) if parts else _cut_schema().empty_table()
+        if not block.num_rows:
+            return _cut_schema().empty_table()
+        block = _in_order(block)
+        slices = list(_parsed(block, window))
+        seeds, places = (np.concatenate([s[k] for s in slices]) for k in (-2, -1))
+        found, place = _first_seen(seeds, places, shared, block["block"][0].as_py())
+        at, parts = 0, []
+        for lo, hi, data, offsets, words, starts, *_ in slices:
+            source, origin = np.full(len(words.hashes), -1), np.arange(len(words.hashes))
+            source[starts], origin[starts] = found[at : at + len(starts)], place[at : at + len(starts)]
+            at += len(starts)
+            parts.append(_cut(block.slice(lo, hi - lo), data, offsets, words, source, origin, window))
+        return pa.concat_tables(parts)
 
     return factor
 
@@ -161,12 +203,12 @@ def _cut_schema() -> pa.Schema:
     )
 
 
-def _cut(rows, data, offsets, words, source, window) -> pa.Table:
-    """Turn the matched positions into factors and take their words out of the texts."""
+def _cut(rows, data, offsets, words, source, origin, window) -> pa.Table:
+    """Join matches that follow each other in their reference text into factors, and take their words out of the texts."""
     n = len(words.hashes)
-    hit = source[:n] >= 0
+    hit = source >= 0
     change = np.ones(n, bool)
-    change[1:] = source[1:n] != source[: n - 1]
+    change[1:] = (source[1:] != source[:-1]) | (hit[1:] & (origin[1:] != origin[:-1] + 1))
     change[words.first[:-1][words.first[:-1] < n]] = True
     starts = np.flatnonzero(change)
     lengths = np.diff(np.append(starts, n)) + window - 1
@@ -212,6 +254,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, block_bytes: int
     """
     block, n = id_blocks(docs, block_bytes)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", block.cast("int").alias("block"))
-    index = texts.groupBy("block").applyInArrow(_block_index(window, n), "bucket int, block int, seeds binary")
-    shared = index.groupBy("bucket").applyInArrow(_match_blocks, "block int, seeds binary, sources binary")
+    index = texts.groupBy("block").applyInArrow(_block_index(window, n), "bucket int, block int, seeds binary, places binary")
+    shared = index.groupBy("bucket").applyInArrow(_match_blocks, "block int, seeds binary, sources binary, places binary")
     return texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_factor_block(window), KEPT_SCHEMA)
