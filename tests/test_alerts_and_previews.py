@@ -6,7 +6,7 @@ import pytest
 
 from tintlab import jobs
 from tintlab.schemas import QC_SCHEMA, STATUS_FAIL, STATUS_PASS
-from tintlab.streaming.alerts import read_alerts, start_repeat_failure_alerts
+from tintlab.streaming.alerts import read_alerts, repeat_failures, start_repeat_failure_alerts
 from tintlab.streaming.kpis import inspection_stream
 
 
@@ -27,6 +27,11 @@ def test_each_alert_once_whatever_the_order(spark, tmp_path):
     assert {"product_code", "lot", "qc_number", "status"} <= set(QC_SCHEMA.names)
 
 
+def test_alerts_run_no_python_per_lot(spark, tmp_path):
+    plan = repeat_failures(inspection_stream(spark, str(tmp_path)))._jdf.queryExecution().analyzed().toString()
+    assert "Join" in plan and "Python" not in plan and "PySpark" not in plan
+
+
 @pytest.mark.parametrize("preview, whole, key", [("qc_preview", "qc_enrich", "qc_unique_id"), ("qa_preview", "qa_enrich", "unique_id"), ("ref_preview", "ref_normalize", "product_code")])
 def test_previews_show_the_first_rows(spark, odd_dir, preview, whole, key):
     times = {"upload_timestamp", "updated_at"}
