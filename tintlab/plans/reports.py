@@ -266,35 +266,43 @@ def qc_failure_by_criteria(qc: DataFrame, ordered: bool = False) -> DataFrame:
 def qc_failure_by_criteria_unique(qc: DataFrame, ordered: bool = False) -> DataFrame:
     """Per criterion, each lot counted once (failed if any round failed), by the lot's first month.
 
-    Each lot group is reduced once for all nine criteria (first date, tested,
-    failed and latest-sorting note among the rows that tested the criterion),
-    then unpivoted and counted per month and product.
+    Each lot group is reduced once for all nine criteria (first date, whether any round
+    failed, and latest-sorting note among the rows that tested the criterion). A lot then
+    gives one row for every first month among its criteria, mostly a single one, and the
+    criteria are unpivoted only after the counts per month and product are known.
+    Until then two hashes stand for the nine long texts that describe a product.
     """
-    lot_keys = [*DIM7, "product_code", "lot", "base"]
+    columns, product, n = [*DIM7, "product_code", "base"], ["_hash1", "_hash2"], range(len(CRITERIA_LABELS))
+    # Hashing skips NULLs, so their places are hashed too.
+    parts = [F.concat(*[F.col(c).isNull().cast("string") for c in columns]), *columns]
+    qc = qc.withColumns({"_hash1": F.xxhash64(*parts), "_hash2": F.xxhash64(F.lit(1), *parts)})
+    products = qc.select(*product, *columns).distinct()
     aggs = []
     for i, (col, _) in enumerate(CRITERIA_LABELS):
         tested = F.col(col).isNotNull()
         aggs += [
-            F.min(F.when(tested, F.col("inspection_date"))).alias(f"_c{i}first_date"),
-            F.count(F.col(col)).alias(f"_c{i}tested"),
-            F.count_if(~F.col(col)).alias(f"_c{i}failed"),
-            F.max(F.when(tested, F.col("note"))).alias(f"_c{i}note"),
+            F.min(F.when(tested, F.col("inspection_date"))).alias(f"_first{i}"),
+            F.max(~F.col(col)).alias(f"_failed{i}"),  # NULL if never tested
+            F.max(F.when(tested, F.col("note"))).alias(f"_note{i}"),
+        ]
+    per_lot = qc.groupBy(*product, "lot").agg(*aggs)
+    months = [month_start(f"_first{i}").alias(f"_month{i}") for i in n]
+    lots = per_lot.select(*product, *months, *[f"_{c}{i}" for i in n for c in ("failed", "note")])
+    tested = F.filter(F.array(*[F.struct(F.col(f"_month{i}").alias("month"), F.col(f"_failed{i}").isNotNull().alias("tested")) for i in n]), lambda c: c["tested"])
+    lots = lots.withColumn("_in", F.explode(F.array_distinct(tested))).withColumn("inspection_month", F.col("_in.month"))
+    counts = []
+    for i in n:
+        here = F.col(f"_failed{i}").isNotNull() & F.col(f"_month{i}").eqNullSafe(F.col("inspection_month"))
+        counts += [
+            F.count_if(here & F.col(f"_failed{i}")).alias(f"_c{i}fail_count"),
+            F.count_if(here & ~F.col(f"_failed{i}")).alias(f"_c{i}pass_count"),
+            F.max(F.when(here, F.col(f"_note{i}"))).alias(f"_c{i}note"),
         ]
-    per_lot = qc.groupBy(*lot_keys).agg(*aggs)
     labels = [(f"_c{i}", label) for i, (_, label) in enumerate(CRITERIA_LABELS)]
-    long = per_lot.select(*lot_keys, _criteria_stack(labels, ("first_date", "tested", "failed", "note"))).filter(
-        F.col("tested") > 0
-    )
-    out = (
-        long.withColumn("inspection_month", month_start("first_date"))
-        .groupBy("inspection_month", *DIM7, "product_code", "base", "criteria_name")
-        .agg(
-            F.count_if(F.col("failed") > 0).alias("fail_count"),
-            F.count_if(F.col("failed") == 0).alias("pass_count"),
-            F.count(F.lit(1)).alias("total_lots"),
-            F.max("note").alias("note"),
-        )
-    )
+    per_month = lots.groupBy("inspection_month", *product).agg(*counts).join(products, product)
+    long = per_month.select("inspection_month", *columns, _criteria_stack(labels, ("fail_count", "pass_count", "note")))
+    total = F.col("fail_count") + F.col("pass_count")
+    out = long.filter(total > 0).select("inspection_month", *columns, "criteria_name", "fail_count", "pass_count", total.alias("total_lots"), "note")
     return _maybe_sorted(out, ordered, F.col("fail_count").desc())
 
 
