@@ -51,31 +51,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def case_lot_edges(qa: DataFrame, qc: DataFrame) -> DataFrame:
-    """Distinct (a = case, b = lot) edges for lots that both a complaint case and an inspection case name.
+def case_links(qa: DataFrame, qc: DataFrame) -> DataFrame:
+    """Edges (a, b) that join all cases of every lot that both a complaint case and an inspection case name.
 
-    The graph has case nodes on one side and lot nodes on the other. Linking
-    cases through their lots keeps the edges linear in the data; pairing every
-    complaint case with every inspection case of a busy lot would not.
+    Each case is linked with its lot's smallest one. This keeps the edges linear in the
+    data; pairing every complaint case with every inspection case of a busy lot would not.
     """
 
     def side(df: DataFrame, kind: str) -> DataFrame:
         return (
             df.filter(F.col("case_id").isNotNull() & F.col("product_code").isNotNull() & F.col("lot").isNotNull())
             .select(F.concat(F.lit(f"{kind}:"), F.col("case_id")).alias("a"), "product_code", "lot")
-            .distinct()
         )
 
-    a, b = side(qa, "qa"), side(qc, "qc")
-    shared = a.select("product_code", "lot").distinct().join(b.select("product_code", "lot").distinct(), ["product_code", "lot"])
-    # Lot nodes sort after all cases, so a component's smallest node is a case.
-    lot = F.concat(F.lit("~lot:"), F.to_json(F.struct("product_code", "lot")))
-    return a.unionByName(b).join(shared, ["product_code", "lot"], "left_semi").select("a", lot.alias("b"))
+    cases = side(qa, "qa").unionByName(side(qc, "qc"))
+    # The smallest case of a shared lot is a complaint, the greatest an inspection.
+    shared = cases.groupBy("product_code", "lot").agg(F.min("a").alias("b"), F.max("a").alias("_last")).filter(F.col("b").startswith("qa:") & F.col("_last").startswith("qc:"))
+    return cases.join(shared, ["product_code", "lot"]).filter("a <> b").select("a", "b").distinct()
 
 
 def linked_case_groups(qa: DataFrame, qc: DataFrame) -> DataFrame:
     """One row per case with at least one link: case_id, kind, group_id, group_size."""
-    labels = connected_components(case_lot_edges(qa, qc)).filter(~F.col("node").startswith("~lot:"))
+    labels = connected_components(case_links(qa, qc))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.expr("substring(node, 4)").alias("case_id"),
