@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tintlab.llm.jaccard_join import near_duplicate_classes
+from tintlab.llm.jaccard_join import SHORT_LIST, near_duplicate_classes, prefix_rows
+from tintlab.llm.words import text_slices
 
 
 def shingles(text, size):
@@ -72,3 +75,16 @@ def test_family_of_mostly_unlinked_copies(docs_of):
     assert 100 < len({c for *_, c in expected}) < 255
     got = sorted((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicate_classes(docs_of(rows), 4, 85).collect())
     assert got == expected
+
+
+def test_phrases_that_many_runs_of_rows_hold_once_stay_out_of_the_prefixes(docs_of):
+    shared = " ".join(f"common{i}" for i in range(34))
+    texts = [f"{shared} " + " ".join(f"own{d}x{i}" for i in range(75)) for d in range(40)]
+    lists = prefix_rows(docs_of(texts).repartition(40, "doc_id"), 5, 80).select(F.explode("prefix").alias("shingle")).groupBy("shingle").count()
+    assert lists.agg(F.max("count")).first()[0] <= SHORT_LIST
+
+
+def test_texts_are_worked_through_in_slices_of_a_megabyte():
+    slices = list(text_slices(pa.array(["x" * 1000] * 5000)))
+    assert [lo for lo, *_ in slices[1:]] == [hi for _, hi, *_ in slices[:-1]] and slices[-1][1] == 5000
+    assert max(offsets[-1] - offsets[0] for *_, offsets in slices) <= 1 << 20

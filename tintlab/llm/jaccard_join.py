@@ -41,7 +41,7 @@ _HOT = np.uint64(1 << 63)
 COMMON = 8
 # Longest list whose nodes are paired one by one, and how much a block of a longer one holds.
 SHORT_LIST = 32
-BLOCK_SHINGLES = 1 << 16
+BLOCK_SHINGLES = 1 << 18
 BLOCK_NODES = 512
 
 
@@ -71,9 +71,10 @@ def _frequent(size: int, least: int):
 
     def count(batches):
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch["text"], 8 << 20):
-                keys, _ = shingle_sets(hash_words(data, offsets, lower=True), size)
-                keys, n = np.unique(keys, return_counts=True)
+            for lo, hi, _, _ in text_slices(batch["text"], 8 << 20):
+                parts = text_slices(batch["text"].slice(lo, hi - lo))
+                keys = [shingle_sets(hash_words(data, offsets, lower=True), size)[0] for _, _, data, offsets in parts]
+                keys, n = np.unique(np.concatenate(keys), return_counts=True)
                 often = n >= least
                 yield pa.record_batch({"shingle": pa.array(keys[often].astype(np.int64)), "n": pa.array(n[often])})
 
@@ -124,6 +125,27 @@ def _prefixes(size: int, percent: int, frequent):
     return prefixes
 
 
+def prefix_rows(docs: DataFrame, size: int, percent: int, most: int = 200_000) -> DataFrame:
+    """Size, hashes and prefix of every document's shingle set.
+
+    ``frequent_shingles`` finds those that a fixed share of all documents hold. Below that share, lists would
+    still grow with the number of documents, and the pairs in them with its square. So prefixes are first
+    built to count their shingles, then again with those of long lists behind the rarer ones. The first ones
+    are longer, as others move up into the places of the shingles put behind.
+    """
+
+    def built(last: np.ndarray, percent: int) -> DataFrame:
+        order = docs.sparkSession.sparkContext.broadcast(last)
+        return docs.mapInArrow(_prefixes(size, percent, order), "doc_id long, n_shingles long, set_hash long, prefix_hash long, prefix array<long>")
+
+    frequent = frequent_shingles(docs, size, most=most)
+    counts = built(frequent, percent - 20).select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    long = stage(counts.filter(F.col("n") > SHORT_LIST), "long-lists")
+    top = long.orderBy(F.desc("n"), "shingle").limit(len(frequent) + most).collect()
+    shingles = np.array([r["shingle"] for r in reversed(top)], np.uint64)
+    return stage(built(np.concatenate([shingles[~np.isin(shingles, frequent)], frequent]), percent), "prefixes")
+
+
 def _packed(keys: np.ndarray) -> bytes:
     """The upper 40 of the shingles' 63 bits."""
     return (keys >> np.uint64(23)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
@@ -270,11 +292,7 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80) ->
     takes no part in links and has no class. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, size))
-    rows = stage(
-        docs.mapInArrow(_prefixes(size, percent, frequent), "doc_id long, n_shingles long, set_hash long, prefix_hash long, prefix array<long>"),
-        "prefixes",
-    )
+    rows = prefix_rows(docs, size, percent)
     used = rows.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     same_set, same_prefix = ["set_hash", "n_shingles"], ["prefix_hash", "n_shingles"]
     nodes = stage(used.groupBy(*same_set).agg(F.min("doc_id").alias("node"), F.min("prefix_hash").alias("prefix_hash")), "nodes")
