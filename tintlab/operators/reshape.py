@@ -65,14 +65,17 @@ def flag_latest_round(qc: DataFrame) -> DataFrame:
 
     Each lot's latest row is found by a partial aggregation, rows of the same round and upload time being
     told apart by their content, and joined back. Rows that are equal in everything are counted, and one of
-    them gets the flag. No lot is ever sorted, and nothing runs before the result is used.
+    them gets the flag. No lot is ever sorted, and nothing runs before the result is used. Only the lot groups
+    these rows, so a query that doesn't read the other columns doesn't shuffle them either.
     """
     lot, columns = ["product_code", "lot"], qc.columns
-    rank = F.struct("qc_number", "upload_timestamp", F.xxhash64(*columns)).alias("_rank")
+    # Hashing skips NULLs, so their places tell rows apart, too.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    rank = F.struct("qc_number", "upload_timestamp", F.xxhash64(*columns), nulls).alias("_rank")
     latest = qc.select(*lot, rank).groupBy(*lot).agg(F.max("_rank").alias("_latest")).withColumnsRenamed({c: f"_{c}" for c in lot})
     same_lot = F.col("product_code").eqNullSafe(F.col("_product_code")) & F.col("lot").eqNullSafe(F.col("_lot"))
     joined = qc.select("*", rank).join(latest, same_lot, "left")
     others = joined.filter(F.col("_rank") != F.col("_latest")).select(*columns, F.lit(0).alias("is_latest"))
-    copies = joined.filter(F.col("_rank") == F.col("_latest")).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    copies = joined.filter(F.col("_rank") == F.col("_latest")).groupBy(*lot).agg(F.count(F.lit(1)).alias("_n"), *[F.any_value(c).alias(c) for c in columns if c not in lot])
     numbered = copies.select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_i"))
     return others.unionByName(numbered.select(*columns, (F.col("_i") == 1).cast("int").alias("is_latest")))

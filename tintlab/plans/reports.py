@@ -300,9 +300,11 @@ def qc_failure_by_criteria_unique(qc: DataFrame, ordered: bool = False) -> DataF
         ]
     labels = [(f"_c{i}", label) for i, (_, label) in enumerate(CRITERIA_LABELS)]
     per_month = lots.groupBy("inspection_month", *product).agg(*counts).join(products, product)
-    long = per_month.select("inspection_month", *columns, _criteria_stack(labels, ("fail_count", "pass_count", "note")))
+    long = per_month.select("*", _criteria_stack(labels, ("fail_count", "pass_count")))
+    # Notes stay outside the unpivot, so a query that doesn't read them doesn't shuffle them either.
+    note = F.coalesce(*[F.when(F.col("criteria_name") == label, F.col(f"{prefix}note")) for prefix, label in labels])
     total = F.col("fail_count") + F.col("pass_count")
-    out = long.filter(total > 0).select("inspection_month", *columns, "criteria_name", "fail_count", "pass_count", total.alias("total_lots"), "note")
+    out = long.filter(total > 0).select("inspection_month", *columns, "criteria_name", "fail_count", "pass_count", total.alias("total_lots"), note.alias("note"))
     return _maybe_sorted(out, ordered, F.col("fail_count").desc())
 
 
