@@ -16,7 +16,7 @@ from tintlab.operators.components import connected_components
 from tintlab.operators.forms import FormValidationError, normalize_qc
 from tintlab.operators.reshape import flag_latest_round
 from tintlab.plans import audits, metrics, reports
-from tintlab.schemas import DIM7, QC_SCHEMA, STATUS_FAIL
+from tintlab.schemas import DIM7, QC_EXTRACT, QC_SCHEMA, STATUS_FAIL
 from tintlab.sources.store import CommitConflict, SnapshotStore
 from tintlab.sources.tables import conform, read_form_table, read_table
 from tintlab.streaming import ingest as streams
@@ -163,6 +163,44 @@ def test_loads_write_only_the_months_they_touch(spark):
     assert store.rewrite("qc_inspections", lambda rows: rows.filter("false"), lambda rows: rows) == version
 
 
+def extract(spark, **statuses):
+    """A made-up QC extract with one row a case."""
+    rows = [[{"case_id": case, "status": status}.get(c) for _, c in QC_EXTRACT.columns] for case, status in statuses.items()]
+    return spark.createDataFrame(rows, ", ".join(f"`{h}` string" for h, _ in QC_EXTRACT.columns))
+
+
+@pytest.mark.parametrize("broadcast_rows", ["1", "1000"])
+def test_upserts_write_only_their_own_rows(spark, broadcast_rows):
+    root = folder()
+    store = SnapshotStore(spark, root)
+    spark.conf.set("tintlab.broadcast.maxRows", broadcast_rows)
+    try:
+        store.commit("product_ref", store.read("product_ref"))
+        loads.ingest_qc(store, extract(spark, a="1", b="1", c="1", d="1"), "reset")
+        for batch in ({"a": "2", "b": "2"}, {"a": "3", "e": "3"}):
+            loads.ingest_qc(store, extract(spark, **batch), "upsert", tag=f"stream/{batch['a']}")
+        assert stored(store) == [("a____NA", "3"), ("b____NA", "2"), ("c____NA", "1"), ("d____NA", "1"), ("e____NA", "3")]
+        files = spark.read.schema(QC_SCHEMA).option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(f"{root}/qc_inspections")
+        assert files.filter("case_id IS NOT NULL").count() == 8
+        # Replaced rows stay hidden when other rows of their folder are deleted.
+        loads.delete_rows(store, "qc_inspections", inspections(spark, ("a____NA", None, "x"), ("c____NA", None, "x")), "qc_unique_id")
+        assert stored(store) == [("b____NA", "2"), ("d____NA", "1"), ("e____NA", "3")]
+    finally:
+        spark.conf.unset("tintlab.broadcast.maxRows")
+
+
+def test_many_upserts_are_merged_and_null_keys_replace_nothing(spark):
+    store = SnapshotStore(spark, folder())
+    for i in range(11):
+        store.upsert("qc_inspections", inspections(spark, ("a", None, str(i)), ("a", None, str(i)), (None, None, str(i))), "qc_unique_id")
+    rows = store.read("qc_inspections").select("qc_unique_id", "status").collect()
+    assert sorted(r.status for r in rows if r.qc_unique_id) == ["10", "10"]
+    assert sorted(int(r.status) for r in rows if not r.qc_unique_id) == list(range(11))
+    # The ninth replacement wrote the table anew, so only the loads around it are read.
+    assert store.unused_folders("qc_inspections", keep=1)
+    assert store.upsert("qc_inspections", inspections(spark, ("a", None, "x")).limit(0), "qc_unique_id") == 11
+
+
 def test_load_on_existing_tables_appends_without_rewriting(spark, sf0001):
     store = SnapshotStore(spark, folder(), {"qc_inspections": f"{sf0001}/qc_inspections.parquet", "product_ref": f"{sf0001}/product_ref.parquet"})
     raw = read_form_table(spark, sf0001, "qc_form_batch")

@@ -1,8 +1,8 @@
 """Loading form extracts into the warehouse tables.
 
 An ingest run: check the extract's headers (stop before any work when one is
-missing), normalise and enrich the batch, report what the load will do, build
-the changed months for the chosen mode and commit them as a new version of the
+missing), normalise and enrich the batch, report what the load will do, write
+the changes for the chosen mode and commit them as a new version of the
 table (:class:`~tintlab.sources.store.SnapshotStore`). The batch's load time is
 fixed once per run, so every row of a batch carries the same timestamp however
 many Spark jobs the run takes.
@@ -87,14 +87,7 @@ def _load(store: SnapshotStore, table: str, batch: DataFrame, mode: str, upsert_
     stored = store.read(table, version=based_on)
     skipped = None
     if mode == "upsert":
-        keys = loading.batch_keys(batch, upsert_key)
-        version = store.rewrite(
-            table,
-            lambda rows: join_small(rows, keys, upsert_key, "left_semi"),
-            lambda rows: loading.upsert_snapshot(rows, batch, upsert_key),
-            tag,
-            based_on,
-        )
+        version = store.upsert(table, batch, upsert_key, tag, based_on)
     elif mode == "insert_only":
         skipped = loading.rows_with_stored_key(batch, stored, row_key).select(shown)
         version = store.append(table, loading.rows_without_stored_key(batch, stored, row_key), tag, based_on)

@@ -1,8 +1,8 @@
 """Batch-versus-table comparisons and the snapshot plans of the load modes.
 
-A load never edits stored files: an upsert builds the new content of the months
-it touches as one plan (anti-join of their rows against the batch keys, plus the
-batch), and insert-only loading just adds the batch rows that are new.
+A load never edits stored files: an upsert adds the batch and the keys that it
+replaces, a deletion builds the new content of the months it touches as one plan,
+and insert-only loading just adds the batch rows that are new.
 
 The batch is the small side. Its distinct keys are broadcast once a count has
 shown they fit (:func:`tintlab.operators.joins.join_small`), so the stored table

@@ -6,6 +6,11 @@ folders it consists of. Folders and version files never change once written, so
 reader sees the old version or the new one, never a mix, and a load writes only
 the months it touches.
 
+An upsert writes even less: its rows, and the keys that they replace. The list of
+folders is in the order of the loads, and a folder of keys hides the rows with these
+keys in all folders before it. Every few upserts the table is written anew without
+its hidden rows.
+
 A writer bases its work on one version and commits the next number. The version
 file is moved into place without overwriting, so of two writers that started from
 the same version one fails with :class:`CommitConflict` and can run again.
@@ -22,12 +27,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tintlab.operators.joins import fits_broadcast
 from tintlab.schemas import MONTH_SOURCE, TABLE_SCHEMAS
 from tintlab.sources.tables import conform
 
 _MONTH = "stored_month"
 #: Stands for the table's starting content in a version's list of folders.
 _BASE = ""
+#: Begins the names of folders that hold replaced keys; the key's column ends them.
+_KEYS = "keys-"
+#: So many upserts may wait in a table before it is written anew.
+_WAITING = 8
 
 
 class CommitConflict(RuntimeError):
@@ -85,6 +95,24 @@ class SnapshotStore:
         return self._state(table, self.version(table))["tags"].get(tag.rpartition("/")[0]) == tag
 
     def _scan(self, table: str, folders: list[str], schema: T.StructType, with_folder: bool = False) -> DataFrame:
+        keys = [f for f in folders if f.startswith(_KEYS)]
+        parts: list[list[str]] = [[]]  # cut at the keys
+        for f in folders:
+            if f in keys:
+                parts.append([])
+            else:
+                parts[-1].append(f)
+        frames = self._folder_rows(table, parts.pop(), schema)
+        older = [rows.withColumn("_part", F.lit(i)) for i, part in enumerate(parts) for rows in self._folder_rows(table, part, schema)]
+        if older:
+            frames.append(self._without_replaced(table, reduce(DataFrame.unionByName, older), keys))
+        if not frames:
+            frames.append(self.spark.createDataFrame([], schema).withColumn("_folder", F.lit(_BASE)))
+        rows = reduce(DataFrame.unionByName, frames)
+        return rows if with_folder else rows.drop("_folder")
+
+    def _folder_rows(self, table: str, folders: list[str], schema: T.StructType) -> list[DataFrame]:
+        """All rows that the folders hold, with their folder's name."""
         path = F.col("_metadata.file_path")
         frames = []
         if _BASE in folders:
@@ -94,10 +122,24 @@ class SnapshotStore:
         if own:
             rows = self.spark.read.schema(schema).parquet(*own)
             frames.append(rows.select("*", F.regexp_extract(path, f"(data-[0-9a-f]+(/{_MONTH}=[^/]+)?)/[^/]+$", 1).alias("_folder")))
-        if not frames:
-            frames.append(self.spark.createDataFrame([], schema).withColumn("_folder", F.lit(_BASE)))
-        rows = reduce(DataFrame.unionByName, frames)
-        return rows if with_folder else rows.drop("_folder")
+        return frames
+
+    def _without_replaced(self, table: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Rows whose key no later upsert carries; ``keys[i]`` replace rows whose ``_part`` is ``i`` or less."""
+        for column in sorted({k.rpartition("/")[2] for k in keys}):
+            reader = self.spark.read.schema(T.StructType([TABLE_SCHEMAS[table][column]]))
+            replaced = reduce(
+                DataFrame.unionByName,
+                [
+                    reader.parquet(f"{self.table_dir(table)}/{k}").select(F.col(column).alias("_key"), F.lit(i).alias("_last"))
+                    for i, k in enumerate(keys)
+                    if k.endswith(f"/{column}")
+                ],
+            )
+            # With one row a key, each task of a shuffle join holds its share in memory and needs no sorting of whole rows.
+            last = replaced.groupBy("_key").agg(F.max("_last").alias("_last")).hint("broadcast" if fits_broadcast(replaced) else "shuffle_hash")
+            rows = rows.join(last, (F.col(column) == F.col("_key")) & (F.col("_part") <= F.col("_last")), "left_anti")
+        return rows.drop("_part")
 
     def read(self, table: str, schema: T.StructType | None = None, version: int | None = None) -> DataFrame:
         """The newest (or a given) version, typed by the table schema; an empty frame when the table does not exist."""
@@ -137,12 +179,30 @@ class SnapshotStore:
         folders, schema = self._state(table, based_on)["folders"], TABLE_SCHEMAS[table]
         hit = {r[0] for r in touched(self._scan(table, folders, schema, with_folder=True)).select("_folder").distinct().collect()}
         months = {f.partition("/")[2] for f in hit if f != _BASE}
-        old = [f for f in folders if f in hit or (f != _BASE and f.partition("/")[2] in months)]
-        new = self._write(table, change(self._scan(table, old, schema)))
+        keys = [f for f in folders if f.startswith(_KEYS)]
+        old = [f for f in folders if f in hit or (f not in (_BASE, *keys) and f.partition("/")[2] in months)]
+        new = self._write(table, change(self._scan(table, [f for f in folders if f in old or f in keys], schema)))
         if not old and not new:
             return based_on
         return self._publish(table, based_on, [f for f in folders if f not in old] + new, tag)
 
+    def upsert(self, table: str, df: DataFrame, key: str, tag: str | None = None, based_on: int | None = None) -> int:
+        """Add rows in place of all stored ones with the same ``key``; NULL keys replace nothing. No rows, no new version."""
+        based_on = self.version(table) if based_on is None else based_on
+        new, keys = f"data-{uuid.uuid4().hex}", f"{_KEYS}{uuid.uuid4().hex}/{key}"
+        df.write.parquet(f"{self.table_dir(table)}/{new}")
+        rows = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{self.table_dir(table)}/{new}")
+        if rows.isEmpty():
+            return based_on
+        folders = self._state(table, based_on)["folders"]
+        if folders:
+            rows.select(key).filter(F.col(key).isNotNull()).write.parquet(f"{self.table_dir(table)}/{keys}")
+            folders = [*folders, keys]
+        folders = [*folders, new]
+        if sum(f.startswith(_KEYS) for f in folders) > _WAITING:
+            folders = self._write(table, self._scan(table, folders, TABLE_SCHEMAS[table]))
+        return self._publish(table, based_on, folders, tag)
+
     def unused_folders(self, table: str, keep: int = 10) -> list[str]:
         """Folders that older versions name and the newest ``keep`` do not; once no reader uses those versions, they can be deleted."""
         versions = self.versions(table)
