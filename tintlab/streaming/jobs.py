@@ -44,7 +44,10 @@ def stream_qc_form_upsert_batches(spark: SparkSession, tables_dir: str) -> DataF
     """
     store, cp = _store(spark, tables_dir, "stream_qc_form_upsert_batches")
     landing = run_folder(spark, "landing")
-    landed = read_form_table(spark, tables_dir, "qc_form_landings")
+    # Sorted into extracts once, so that each is read without the others.
+    extracts = run_folder(spark, "extracts")
+    read_form_table(spark, tables_dir, "qc_form_landings").write.partitionBy("landed_on").parquet(extracts)
+    landed = spark.read.parquet(extracts)
     for (day,) in landed.select("landed_on").distinct().sort("landed_on").collect():
         landed.filter(F.col("landed_on") == day).drop("landed_on").write.parquet(f"{landing}/{day}")
         ingest.start_qc_form_upsert(spark, f"{landing}/*", store, cp).awaitTermination()
