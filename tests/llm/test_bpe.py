@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tintlab.llm.bpe import encode_documents
+from tintlab.llm.bpe import ChunkEncoder, encode_documents
 
 ODD = ["", None, " ", "\n\n \t", " a", "a ", "  The   cat's\n\nhat \x0b\x0c x ", "x" * 3000, "é É é ́ á", "I'll don 't '", "1 23 4,5 !! ?? a!", "ΟΔΟΣ Σ ΑΣ",
        "a<|endoftext|>b <|endoftext|> <|startoftext|>", "a b　c   d", "emoji 😀😀 👩‍👩‍👧 ok", "日本語 の テキスト", "a" + " " * 40 + "b" + "\n" * 9 + "c", "\r\n a\r\nb"]
@@ -32,3 +32,22 @@ def test_same_ids_as_whole_texts(docs_of, name, cut_bits):
 def test_empty_table(docs_of):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert encode_documents(docs_of(["a"]).filter("false"), path).count() == 0
+
+
+def test_few_texts_at_once_go_to_the_tokenizer():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        coder = ChunkEncoder(f.read(), 0, most=6000)
+    tokenizer, sizes = coder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    coder.tokenizer = Watched()
+    for start in (0, 2500, 5000, 0):  # known chunks, new ones, and again after all were forgotten
+        text = " ".join(f"word{i}" for i in range(start, start + 5000))
+        ids, _ = coder.encode(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(coder.keys) <= 6000
+    assert max(sizes) <= 1024

@@ -88,3 +88,8 @@ def test_texts_are_worked_through_in_slices_of_a_megabyte():
     slices = list(text_slices(pa.array(["x" * 1000] * 5000)))
     assert [lo for lo, *_ in slices[1:]] == [hi for _, hi, *_ in slices[:-1]] and slices[-1][1] == 5000
     assert max(offsets[-1] - offsets[0] for *_, offsets in slices) <= 1 << 20
+
+
+def test_slices_are_small_beside_a_worker():
+    slices = list(text_slices(pa.array(["x" * 1000] * 5000)))
+    assert max(offsets[-1] - offsets[0] for *_, offsets in slices) <= 1 << 18

@@ -29,13 +29,14 @@ from tintlab.llm.words import hash_words, mix, text_slices
 
 ENCODED_SCHEMA = "doc_id long, n_tokens long, token_ids binary, decoded string"
 _LONGEST_GAP = 7
+_TEXTS_AT_ONCE = 1024
 _encoders: dict[tuple[int, int], ChunkEncoder] = {}
 
 
 class ChunkEncoder:
     """A tokenizer with the ids of the chunks it has met, at most ``most`` of them."""
 
-    def __init__(self, definition: str, cut_bits: int, most: int = 2_000_000):
+    def __init__(self, definition: str, cut_bits: int, most: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -49,7 +50,9 @@ class ChunkEncoder:
         self.pool = np.zeros(0, np.uint32)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The tokenizer's own result for a text takes far more room than its ids.
+        parts = (texts[i : i + _TEXTS_AT_ONCE] for i in range(0, len(texts), _TEXTS_AT_ONCE))
+        return [e.ids for part in parts for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def _separable(self, data: np.ndarray, left: tuple[int, int], right: tuple[int, int]) -> bool:
         a, b = data[left[0] : left[1]].tobytes().decode(), data[left[1] : right[1]].tobytes().decode()
@@ -125,15 +128,16 @@ class ChunkEncoder:
         distinct, example, which = np.unique(keys, return_index=True, return_inverse=True)
         if len(self.keys) + len(distinct) > self.most:
             self._forget()
-        new = ~np.isin(distinct, self.keys, assume_unique=True)
+        place = np.searchsorted(self.keys, distinct)
+        new = np.ones(len(distinct), bool)
+        inside = place < len(self.keys)
+        new[inside] = self.keys[place[inside]] != distinct[inside]
         if new.any():
             ids = self._ids([data[lo[i] : hi[i]].tobytes().decode() for i in example[new]])
             sizes = np.array([len(x) for x in ids], np.int64)
             at = len(self.pool) + np.cumsum(sizes) - sizes
             self.pool = np.concatenate([self.pool, np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))])
-            keys = np.concatenate([self.keys, distinct[new]])
-            order = np.argsort(keys, kind="stable")
-            self.keys, self.at, self.size = keys[order], np.concatenate([self.at, at])[order], np.concatenate([self.size, sizes])[order]
+            self.keys, self.at, self.size = (np.insert(old, place[new], more) for old, more in ((self.keys, distinct[new]), (self.at, at), (self.size, sizes)))
         place = np.searchsorted(self.keys, distinct)[which]
         at, sizes = self.at[place], self.size[place]
         ends = np.cumsum(sizes)
@@ -148,7 +152,7 @@ def _encode_batches(definition, cut_bits: int):
             _encoders[key] = ChunkEncoder(definition.value, cut_bits)
         coder = _encoders[key]
         for batch in batches:
-            for lo, hi, data, offsets in text_slices(batch["text"], 2 << 20):
+            for lo, hi, data, offsets in text_slices(batch["text"]):
                 ids, ends = coder.encode(data, offsets)
                 per_doc = np.split(ids, ends[1:-1])
                 yield pa.record_batch(

@@ -74,9 +74,14 @@ def _frequent(size: int, least: int):
             for lo, hi, _, _ in text_slices(batch["text"], 8 << 20):
                 parts = text_slices(batch["text"].slice(lo, hi - lo))
                 keys = [shingle_sets(hash_words(data, offsets, lower=True), size)[0] for _, _, data, offsets in parts]
-                keys, n = np.unique(np.concatenate(keys), return_counts=True)
-                often = n >= least
-                yield pa.record_batch({"shingle": pa.array(keys[often].astype(np.int64)), "n": pa.array(n[often])})
+                keys = np.concatenate(keys)
+                keys.sort()
+                # Places where a shingle begins that is still there ``least - 1`` places on.
+                later, begins = keys[least - 1 :], np.ones(len(keys), bool)
+                begins[1:] = keys[1:] != keys[:-1]
+                often = np.flatnonzero(begins[: len(later)] & (later == keys[: len(later)]))
+                n = np.searchsorted(keys, keys[often], "right") - often
+                yield pa.record_batch({"shingle": pa.array(keys[often].astype(np.int64)), "n": pa.array(n)})
 
     return count
 

@@ -21,7 +21,7 @@ _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _SAME = np.arange(256, dtype=np.uint8)
 _LOWER = _SAME.copy()
 _LOWER[65:91] += 32
-_PIECE = 1 << 20
+_PIECE = 1 << 18
 _powers: tuple[np.ndarray, np.ndarray] = (np.zeros(0, np.uint64), np.zeros(0, np.uint64))
 
 
@@ -103,7 +103,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, stems
     return Words(lo, hi, h, np.searchsorted(lo, offsets), tuple(cut))
 
 
-def text_slices(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, max_bytes: int = 1 << 18) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) of runs of rows with about ``max_bytes`` of text; null counts as empty."""
     column = column.cast(pa.large_string()).fill_null("")
     _, offsets, data = column.buffers()
